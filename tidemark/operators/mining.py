@@ -65,3 +65,16 @@ def confusion_counts(predictions: DataFrame, label: str = "label",
     """Rows per (label, prediction) pair that occurs."""
     return predictions.groupBy(F.col(label).alias("label"),
                                F.col(prediction).alias("prediction")).count()
+
+
+def smoothed_rate(df: DataFrame, key: str, positive, name: str, weight: float = 10.0) -> DataFrame:
+    """Per-key share of positive rows, shrunk toward the overall share by ``weight`` rows.
+
+    A grouped aggregate (one row per key) used to encode a high-cardinality
+    category as a number a model can split on.
+    """
+    flag = positive.cast("double")
+    overall = df.agg(F.avg(flag)).first()[0] or 0.0
+    return df.groupBy(key).agg(
+        ((F.sum(flag) + F.lit(weight * overall)) / (F.count(F.lit(1)) + F.lit(weight)))
+        .alias(name))

@@ -86,11 +86,20 @@ def editor_examples(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classify_bot_editors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted bot flag of each held-out page event."""
+    """Predicted bot flag of each held-out page event.
+
+    The domain has too many values to split on directly, so it enters the model as
+    its smoothed bot rate among the training events (learned from training rows only).
+    """
     data = editor_examples(spark, source_dir)
     test = data.where(F.col("line_id") % TEST_EVERY == 0)
     train = data.where(F.col("line_id") % TEST_EVERY != 0)
-    pred = mn.classify_rows(train, test, ["title_length", "title_digit", "comment", "hour"],
-                            ["domain"], "label")
+    rate = mn.smoothed_rate(train, "domain", F.col("label") == "true", "domain_bot_rate")
+    prior = train.agg(F.avg((F.col("label") == "true").cast("double"))).first()[0] or 0.0
+    train = train.join(rate, "domain", "left").fillna({"domain_bot_rate": prior})
+    test = test.join(rate, "domain", "left").fillna({"domain_bot_rate": prior})
+    pred = mn.classify_rows(train, test,
+                            ["title_length", "title_digit", "comment", "hour", "domain_bot_rate"],
+                            [], "label")
     return pred.select("line_id", (F.col("label") == "true").alias("label"),
                        (F.col("prediction") == "true").alias("prediction"))

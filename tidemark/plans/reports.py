@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.star import SalesStar, StarHistory, _built_star
+from tidemark.plans.star import SalesStar, StarHistory, ensure_star
 
-REVENUE = F.sum("ticket_revenue")
 
 
 def _per_key(fact: DataFrame, *keys: str) -> DataFrame:
@@ -32,7 +31,7 @@ def revenue_by_year_quarter_category_from(star: SalesStar) -> DataFrame:
 
 def revenue_by_year_quarter_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets and revenue by sale year, quarter and cruise category (as stored)."""
-    return revenue_by_year_quarter_category_from(_built_star(spark, source_dir))
+    return revenue_by_year_quarter_category_from(ensure_star(spark, source_dir))
 
 
 def revenue_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def revenue_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``level`` counts the rolled-up calendar columns: 0 for days up to 4 for the total.
     """
-    star = _built_star(spark, source_dir)
+    star = ensure_star(spark, source_dir)
     fact, cal = star.table("sales_fact"), star.table("date_dim")
     pre = _per_key(fact, "date_dim_id").join(F.broadcast(cal), "date_dim_id")
     levels = ("sales_year", "sales_quarter", "sales_month", "sales_day")
@@ -53,7 +52,7 @@ def revenue_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_cruise_passenger_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per (cruise, passenger), per cruise, and in total (levels 0, 1, 2)."""
-    star = _built_star(spark, source_dir)
+    star = ensure_star(spark, source_dir)
     fact = star.table("sales_fact")
     pre = (_per_key(fact, "cruise_dim_id", "passenger_dim_id")
            .join(star.table("cruise_dim").select("cruise_dim_id", "cruise_id"), "cruise_dim_id")
@@ -67,7 +66,7 @@ def revenue_by_cruise_passenger_rollup(spark: SparkSession, source_dir: str) ->
 
 def revenue_by_passenger_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets, distinct buyers and revenue per passenger country (as stored)."""
-    star = _built_star(spark, source_dir)
+    star = ensure_star(spark, source_dir)
     pre = _per_key(star.table("sales_fact"), "passenger_dim_id").join(
         star.table("passenger_dim").select("passenger_dim_id", "passenger_id", "passenger_country"),
         "passenger_dim_id")
@@ -78,7 +77,7 @@ def revenue_by_passenger_country(spark: SparkSession, source_dir: str) -> DataFr
 
 def revenue_by_ship_stars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets, revenue and average price by ship star rating and ticket category."""
-    star = _built_star(spark, source_dir)
+    star = ensure_star(spark, source_dir)
     j = (star.table("sales_fact").select("cruise_dim_id", "ticket_dim_id", "ticket_revenue")
          .join(star.table("ticket_dim").select("ticket_dim_id", "ticket_category"), "ticket_dim_id"))
     pre = _per_key(j, "cruise_dim_id", "ticket_category").join(
@@ -90,7 +89,7 @@ def revenue_by_ship_stars(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cruise_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets sold per cruise against its ship's capacity."""
-    star = _built_star(spark, source_dir)
+    star = ensure_star(spark, source_dir)
     sold = star.table("sales_fact").groupBy("cruise_dim_id").agg(F.count(F.lit(1)).alias("tickets"))
     j = star.table("cruise_dim").join(sold, "cruise_dim_id", "left")
     tickets = F.coalesce(F.col("tickets"), F.lit(0)).cast("bigint")
@@ -103,7 +102,7 @@ def cruise_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row with its calendar, cruise, passenger and ticket attributes."""
-    star = _built_star(spark, source_dir)
+    star = ensure_star(spark, source_dir)
     return (star.table("sales_fact").select("fact_id", "ticket_revenue", "date_dim_id",
                                             "cruise_dim_id", "passenger_dim_id", "ticket_dim_id")
             .join(F.broadcast(star.table("date_dim").select(
@@ -122,7 +121,7 @@ def sales_star_join(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_class_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue by the class the buyer had on the sale date (passenger history applied)."""
     history = StarHistory(spark, source_dir)
-    fact = history.load_fact()
+    fact = history.ensure_fact()
     pre = _per_key(fact, "date_dim_id", "passenger_dim_id")
     j = (pre.join(F.broadcast(history.table("date_dim").select("date_dim_id", "sales_year")),
                   "date_dim_id")

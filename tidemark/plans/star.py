@@ -21,7 +21,7 @@ from tidemark.operators.keys import surrogate_keys
 from tidemark.plans.booking import BookingValidation
 from tidemark.schemas import MONEY, PASSENGER, TICKET
 from tidemark.session import new_run_dir, stable_dir
-from tidemark.sources.parquet import read_table
+from tidemark.sources.parquet import read_table, table_path
 from tidemark.sources.store import TableStore, materialize
 
 CRUISE_ATTRS = ("cruise_name", "cruise_category", "departure_date", "arrival_date",
@@ -151,19 +151,48 @@ class SalesStar:
         return self.store.read(name)
 
 
-def _built_star(spark: SparkSession, source_dir: str) -> SalesStar:
-    star = SalesStar(spark, source_dir, TableStore(spark, stable_dir(spark, "star", source_dir)))
-    star.build()
+STAR_SOURCES = ("ship", "cruise", "passenger", "ticket")
+HISTORY_SOURCES = (*STAR_SOURCES, "passenger_update", "ticket_update")
+
+
+def input_fingerprint(spark: SparkSession, source_dir: str, tables) -> tuple[str, ...]:
+    """The data files behind the given source tables (listed by Spark, no job runs).
+
+    Source files are treated as immutable: new data arrives as new files, so the
+    file list identifies the input a star was built from.
+    """
+    files: list[str] = []
+    for name in tables:
+        files += sorted(spark.read.parquet(table_path(source_dir, name)).inputFiles())
+    return tuple(files)
+
+
+def star_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """Where the star built from this exact input lives."""
+    return TableStore(spark, stable_dir(spark, "star",
+                                        *input_fingerprint(spark, source_dir, STAR_SOURCES)))
+
+
+def ensure_star(spark: SparkSession, source_dir: str) -> SalesStar:
+    """The star for this input: reused when already loaded, built otherwise.
+
+    Reports read the star the load job wrote instead of rebuilding it.
+    """
+    star = SalesStar(spark, source_dir, star_store(spark, source_dir))
+    if not star.store.exists("sales_fact"):
+        star.build()
     return star
 
 
 def build_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Initial load of the star from the validated booking source; returns the fact.
 
-    The tables live in a folder derived from ``source_dir``; a rerun writes new
+    The tables live in a folder derived from the input files; a rerun writes new
     snapshots with the same content.
     """
-    return _built_star(spark, source_dir).table("sales_fact").select(*FACT_COLUMNS)
+    star = SalesStar(spark, source_dir, star_store(spark, source_dir))
+    star.build()
+    return star.table("sales_fact").select(*FACT_COLUMNS)
 
 
 def cruise_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,43 +263,51 @@ def apply_cruise_history(dim: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class StarHistory:
-    """The star after the passenger and ticket change batches have been applied."""
+    """The star after the passenger and ticket change batches have been applied.
+
+    Starts from the initial star (reused when already loaded) and writes the
+    versioned dimensions and the resolved fact to a store of its own, so the
+    initial star is never rewritten.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self.star = SalesStar(spark, source_dir, TableStore(spark, new_run_dir(spark, "history")))
-        self.store = self.star.store
-        self._built = False
-
-    def build(self) -> None:
-        if self._built:
-            return
-        self.star.build()
-        s, store = self.spark, self.store
-        store.write(apply_passenger_history(store.read("passenger_dim"),
-                                            _passenger_batch(s, self.source_dir)),
-                    "passenger_dim")
+        self.base = ensure_star(spark, source_dir)
+        self.store = TableStore(spark, stable_dir(
+            spark, "history", *input_fingerprint(spark, source_dir, HISTORY_SOURCES)))
+
+    def apply(self) -> None:
+        """Apply both change batches to the initial dimensions (always recomputed)."""
+        s, base = self.spark, self.base
+        self.store.write(apply_passenger_history(base.table("passenger_dim"),
+                                                 _passenger_batch(s, self.source_dir)),
+                         "passenger_dim")
         ticket_batch = read_table(s, self.source_dir, "ticket_update",
                                   ["ticket_id", "ticket_price", "ticket_category",
                                    "effective_date", "changed_at"])
-        store.write(apply_ticket_history(store.read("ticket_dim"), ticket_batch), "ticket_dim")
-        self._built = True
+        self.store.write(apply_ticket_history(base.table("ticket_dim"), ticket_batch), "ticket_dim")
 
     def table(self, name: str) -> DataFrame:
-        self.build()
-        return self.store.read(name)
+        if name in ("passenger_dim", "ticket_dim", "sales_fact", "fact_rejected"):
+            return self.store.read(name)
+        return self.base.table(name)
 
     def load_fact(self) -> DataFrame:
-        """Resolve every accepted ticket with both references against the histories."""
-        self.build()
-        store = self.store
-        tickets = store.read("accepted_ticket").where(
+        """Apply the histories, then resolve every accepted ticket with both references."""
+        self.apply()
+        tickets = self.base.table("accepted_ticket").where(
             F.col("cruise_id").isNotNull() & F.col("passenger_id").isNotNull())
-        resolved, unresolved = fact_rows(tickets, store.read("date_dim"), store.read("cruise_dim"),
-                                         store.read("passenger_dim"), store.read("ticket_dim"))
-        store.write(unresolved, "history_fact_rejected")
-        return store.write(number_facts(resolved), "history_sales_fact")
+        resolved, unresolved = fact_rows(tickets, self.table("date_dim"), self.table("cruise_dim"),
+                                         self.table("passenger_dim"), self.table("ticket_dim"))
+        self.store.write(unresolved, "fact_rejected")
+        return self.store.write(number_facts(resolved), "sales_fact")
+
+    def ensure_fact(self) -> DataFrame:
+        """The resolved fact, reused when this input was already loaded."""
+        if self.store.exists("sales_fact"):
+            return self.store.read("sales_fact")
+        return self.load_fact()
 
 
 def passenger_history_apply(spark: SparkSession, source_dir: str) -> DataFrame:

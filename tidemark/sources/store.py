@@ -22,16 +22,21 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, str] = {}  # snapshots this process wrote or already looked up
 
     def _pointer(self, name: str) -> str:
         return f"{self.root}/{name}/_current"
 
     def current_snapshot(self, name: str) -> str | None:
         """Path of the table's current snapshot, or None when it was never written."""
+        if name in self._known:
+            return self._known[name]
         try:
             row = self.spark.read.text(self._pointer(name)).first()
         except Exception:  # the pointer does not exist yet
             return None
+        if row:
+            self._known[name] = row[0]
         return row[0] if row else None
 
     def exists(self, name: str) -> bool:
@@ -70,6 +75,7 @@ class TableStore:
         schema = T.StructType([T.StructField("value", T.StringType())])
         (self.spark.createDataFrame([(snapshot,)], schema).coalesce(1)
          .write.mode("overwrite").text(self._pointer(name)))
+        self._known[name] = snapshot
 
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
