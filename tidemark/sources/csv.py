@@ -17,7 +17,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -26,19 +25,23 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
 }
-#: Text that means NaN for float columns.
-NAN_TEXT = "NaN"
+#: Writing: a null is an empty unquoted field and empty text is written as "".
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+#: Reading: the parser reports an unquoted empty field as this token, which maps to
+#: null, while a quoted "" stays empty text.  (With an empty null token the two
+#: would be indistinguishable.)
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000<null>\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append", header: bool = False) -> None:
     """Write headerless (by default) CSV part files with the shared options."""
-    opts = dict(CSV_OPTIONS, header=str(header).lower())
+    opts = dict(WRITE_OPTIONS, header=str(header).lower())
     df.write.mode(mode).options(**opts).csv(path)
 
 
 def csv_scan_positional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless CSV, naming and typing the columns by position."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidemark.sources.csv import CSV_OPTIONS
+from tidemark.sources.csv import READ_OPTIONS, WRITE_OPTIONS
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -36,7 +36,7 @@ def stream_new_files(spark: SparkSession, folder: str, schema: T.StructType,
     Other files and subfolders are ignored.  Files already present when the query
     first starts are part of its first batches (the backlog is loaded).
     """
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(schema)
+    reader = spark.readStream.options(**READ_OPTIONS).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(f"{folder.rstrip('/')}/{suffix}")
@@ -44,7 +44,7 @@ def stream_new_files(spark: SparkSession, folder: str, schema: T.StructType,
 
 def csv_sink(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append each micro-batch as headerless CSV part files (exactly once per batch)."""
-    return (df.writeStream.outputMode("append").format("csv").options(**CSV_OPTIONS)
+    return (df.writeStream.outputMode("append").format("csv").options(**WRITE_OPTIONS)
             .option("path", path).option("checkpointLocation", checkpoint))
 
 
