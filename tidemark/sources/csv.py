@@ -52,9 +52,8 @@ def csv_scan_inferred(spark: SparkSession, path: str, null_tokens: tuple[str, ..
     """
     if len(null_tokens) != 1:
         raise ValueError("Spark's CSV reader takes exactly one null token")
-    return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("multiLine", "true").option("escape", '"')
-            .option("nullValue", null_tokens[0]).csv(path))
+    return (spark.read.options(**CSV_OPTIONS).option("header", "true")
+            .option("inferSchema", "true").option("nullValue", null_tokens[0]).csv(path))
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
