@@ -109,40 +109,62 @@ def validate_cruise_crew(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, source_dir, "cruise_crew")
 
 
+def _load_levels() -> list[list[TableContract]]:
+    """Booking tables grouped so that every table's parents are in an earlier group."""
+    levels: list[list[TableContract]] = []
+    placed: set[str] = set()
+    remaining = list(CONTRACTS.values())
+    while remaining:
+        ready = [c for c in remaining if set(c.parents.values()) <= placed]
+        levels.append(ready)
+        placed |= {c.name for c in ready}
+        remaining = [c for c in remaining if c.name not in placed]
+    return levels
+
+
 def load_booking_source(spark: SparkSession, source_dir: str,
-                        target: str | None = None) -> DataFrame:
-    """Validate all eight tables, parents first, and write three tables per source table.
-
-    ``<table>_checked`` holds every row with its verdict (written once, so children
-    and the two outputs below read it instead of re-validating), ``<table>`` the
-    accepted rows in business types and ``<table>_rejected`` the rejected rows with
-    their violations.  ``target`` defaults to a folder derived from ``source_dir``,
-    so a rerun over the same input replaces each table with identical content.
-    Returns one row of counts per source table.
+                        target: str | None = None, parallel: int = 4) -> DataFrame:
+    """Validate all eight tables, parents first, and write two tables per source table.
+
+    ``<table>`` holds the accepted rows in business types and ``<table>_rejected``
+    the rejected rows with their violations.  A child is checked against its
+    parent's *written* accepted table, which keeps each plan short.  Tables whose
+    parents are loaded are independent, so their jobs are submitted together
+    (``parallel`` at a time).  ``target`` defaults to a folder derived from
+    ``source_dir``, so a rerun replaces each table with identical content.
+    Returns one row of counts per source table, read from the written files.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     store = TableStore(spark, target or stable_dir(spark, "booking", source_dir))
-    counts = []
-    checked: dict[str, DataFrame] = {}
-    for contract in CONTRACTS.values():
+    accepted: dict[str, DataFrame] = {}
+
+    def load(contract: TableContract) -> tuple[str, DataFrame, DataFrame]:
         source = q.conform(read_table(spark, source_dir, contract.name,
                                       contract.column_names, with_position=True), contract)
-        parents = {col: checked[parent].where(F.col(q.ACCEPTED))
-                   for col, parent in contract.parents.items()}
-        rows = store.write(validate_rows(source, contract, parents), f"{contract.name}_checked")
-        checked[contract.name] = rows
+        parents = {col: accepted[parent] for col, parent in contract.parents.items()}
+        rows = validate_rows(source, contract, parents)
         types = contract.business_types()
-        store.write(rows.where(F.col(q.ACCEPTED)).select(
+        good = store.write(rows.where(F.col(q.ACCEPTED)).select(
             *[F.col(c).cast(types[c]).alias(c) for c in contract.column_names]), contract.name)
-        store.write(rows.where(~F.col(q.ACCEPTED)).select(
+        bad = store.write(rows.where(~F.col(q.ACCEPTED)).select(
             *contract.column_names, q.VIOLATIONS), f"{contract.name}_rejected")
-        counts.append(rows.agg(
-            F.lit(contract.name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(F.col(q.ACCEPTED)).alias("rows_accepted"),
-            F.count_if(~F.col(q.ACCEPTED)).alias("rows_rejected")))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
+        return contract.name, good, bad
+
+    written: dict[str, tuple[DataFrame, DataFrame]] = {}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for level in _load_levels():
+            for name, good, bad in pool.map(load, level):
+                accepted[name] = good
+                written[name] = (good, bad)
+    marked = None
+    for name, (good, bad) in written.items():
+        for table, flag in ((good, True), (bad, False)):
+            part = table.select(F.lit(name).alias("table_name"), F.lit(flag).alias("ok"))
+            marked = part if marked is None else marked.unionByName(part)
+    result = marked.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("ok")).alias("rows_accepted"),
+        F.count_if(~F.col("ok")).alias("rows_rejected"))
     return result
 
 

@@ -2,18 +2,20 @@
 
 Spark's built-in Parquet tables have no transactions, so a table that a job both
 reads and rewrites (a dimension whose history is applied, say) must never be
-overwritten in place.  Each write goes to a new snapshot folder; a one-line pointer
-file then names the current snapshot.  Readers follow the pointer, so a half-written
-snapshot is never visible and the snapshot being read is never touched.
+overwritten in place.  Each write goes to a new snapshot folder named by its write
+time; the current snapshot is the newest one whose ``_SUCCESS`` marker exists (Spark
+writes it when the job commits).  A half-written snapshot is therefore never
+visible, and the snapshot being read is never touched.  Finding it only lists
+files on the driver; no Spark job runs.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
 class TableStore:
@@ -22,22 +24,21 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, str] = {}  # snapshots this process wrote or already looked up
-
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/_current"
+        self._known: dict[str, str] = {}  # snapshots this process wrote or already found
 
     def current_snapshot(self, name: str) -> str | None:
-        """Path of the table's current snapshot, or None when it was never written."""
+        """Path of the table's newest committed snapshot, or None when there is none."""
         if name in self._known:
             return self._known[name]
         try:
-            row = self.spark.read.text(self._pointer(name)).first()
-        except Exception:  # the pointer does not exist yet
+            markers = self.spark.read.text(f"{self.root}/{name}/snap-*/_SUCCESS").inputFiles()
+        except Exception:  # no snapshot folder matches yet
+            return None
+        if not markers:
             return None
-        if row:
-            self._known[name] = row[0]
-        return row[0] if row else None
+        newest = max(markers, key=lambda p: p.rstrip("/").rsplit("/", 2)[-2])
+        self._known[name] = newest.rstrip("/").rsplit("/", 1)[0]
+        return self._known[name]
 
     def exists(self, name: str) -> bool:
         return self.current_snapshot(name) is not None
@@ -50,13 +51,13 @@ class TableStore:
 
     def write(self, df: DataFrame, name: str,
               partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as the table's next snapshot and make it current."""
-        snapshot = f"{self.root}/{name}/snap-{uuid.uuid4().hex[:16]}"
+        """Write ``df`` as the table's next snapshot, which becomes current on commit."""
+        snapshot = f"{self.root}/{name}/snap-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(snapshot)
-        self._set_pointer(name, snapshot)
+        self._known[name] = snapshot
         return self.spark.read.parquet(snapshot)
 
     def append(self, df: DataFrame, name: str,
@@ -71,12 +72,6 @@ class TableStore:
         writer.parquet(snapshot)
         return self.spark.read.parquet(snapshot)
 
-    def _set_pointer(self, name: str, snapshot: str) -> None:
-        schema = T.StructType([T.StructField("value", T.StringType())])
-        (self.spark.createDataFrame([(snapshot,)], schema).coalesce(1)
-         .write.mode("overwrite").text(self._pointer(name)))
-        self._known[name] = snapshot
-
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back, cutting its lineage.
