@@ -21,8 +21,10 @@ def lenient_int(col: Column) -> Column:
     Exponent forms (1e2), blanks-only and other text give null, as does overflow.
     """
     t = F.trim(col)
-    return (F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
-            .when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast("int")))
+    # the integer cast accepts exactly a sign and ASCII digits; only its failures
+    # need the decimal test
+    return F.coalesce(t.try_cast("int"),
+                      F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast("int")))
 
 
 def lenient_float(col: Column) -> Column:

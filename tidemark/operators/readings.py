@@ -47,13 +47,19 @@ def parse_delimited(df: DataFrame, col: str, schema: T.StructType, sep: str = ",
     One trailing carriage return is removed.  Field i fills the i-th column; a
     missing field is null and extra fields are ignored.  Fields that do not parse
     as their type are null (see ``tidemark.functions.parse``).
+
+    The typed fields leave through a one-row generator (``inline`` of a one-element
+    array).  Filters on parsed values cannot reach the scan anyway, and without the
+    generator Catalyst would copy the whole parse into every pushed-down condition,
+    re-parsing each line once per condition.
     """
-    text = F.regexp_replace(F.col(col), "\r$", "")
+    line = F.col(col)
+    text = F.when(line.endswith("\r"), F.expr(f"substring({col}, 1, length({col}) - 1)")).otherwise(line)
     parts = F.split(text, "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep, -1)
     fields = [F.get(F.col("_parts"), i) for i in range(len(schema.fields))]
-    return (df.select(*keep, parts.alias("_parts"))
-            .select(*keep, *[_typed(f, s.dataType).alias(s.name)
-                             for f, s in zip(fields, schema.fields)]))
+    typed = F.struct(*[F.col(k) for k in keep],
+                     *[_typed(f, s.dataType).alias(s.name) for f, s in zip(fields, schema.fields)])
+    return df.select(*keep, parts.alias("_parts")).select(F.inline(F.array(typed)))
 
 
 def parse_pond_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import quality as q
 from tidemark.schemas import CONTRACTS, TableContract
 from tidemark.session import stable_dir
-from tidemark.sources.parquet import POSITION, read_table
+from tidemark.sources.parquet import POSITION, input_fingerprint, read_table
 from tidemark.sources.store import TableStore
 
 
@@ -31,33 +31,59 @@ def validate_rows(df: DataFrame, contract: TableContract,
     return q.mark_accepted(out)
 
 
+def booking_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """Where the accepted and rejected booking tables loaded from this input live."""
+    files = input_fingerprint(spark, source_dir, list(CONTRACTS))
+    return TableStore(spark, stable_dir(spark, "booking", *files))
+
+
+def _source(spark: SparkSession, source_dir: str, contract: TableContract) -> DataFrame:
+    return q.conform(read_table(spark, source_dir, contract.name, contract.column_names,
+                                with_position=True), contract)
+
+
+def _write_verdicts(store: TableStore, rows: DataFrame,
+                    contract: TableContract) -> tuple[DataFrame, DataFrame]:
+    """Write accepted rows in business types and rejected rows with their violations."""
+    types = contract.business_types()
+    good = store.write(rows.where(F.col(q.ACCEPTED)).select(
+        *[F.col(c).cast(types[c]).alias(c) for c in contract.column_names]), contract.name)
+    bad = store.write(rows.where(~F.col(q.ACCEPTED)).select(
+        *contract.column_names, q.VIOLATIONS), f"{contract.name}_rejected")
+    return good, bad
+
+
 class BookingValidation:
-    """Lazily validates the booking tables of one source folder, parents first."""
+    """Validates the booking tables of one source folder, parents first.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``report`` is a lazy plan over the source table.  ``accepted`` reads the
+    written accepted table, loading it (and its parents) the first time; later
+    jobs over the same input reuse it instead of re-validating.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self._done: dict[str, DataFrame] = {}
+        self._store = store
 
-    def source(self, name: str) -> DataFrame:
-        contract = CONTRACTS[name]
-        return q.conform(read_table(self.spark, self.source_dir, name,
-                                    contract.column_names, with_position=True), contract)
+    @property
+    def store(self) -> TableStore:
+        if self._store is None:
+            self._store = booking_store(self.spark, self.source_dir)
+        return self._store
 
     def validated(self, name: str) -> DataFrame:
         """All rows of ``name`` with ``accepted`` and ``violations`` (plus position)."""
-        if name not in self._done:
-            contract = CONTRACTS[name]
-            parents = {col: self.accepted(parent) for col, parent in contract.parents.items()}
-            self._done[name] = validate_rows(self.source(name), contract, parents)
-        return self._done[name]
+        contract = CONTRACTS[name]
+        parents = {col: self.accepted(parent) for col, parent in contract.parents.items()}
+        return validate_rows(_source(self.spark, self.source_dir, contract), contract, parents)
 
     def accepted(self, name: str) -> DataFrame:
         """Accepted rows in business types (money as decimal(10,2))."""
-        contract = CONTRACTS[name]
-        types = contract.business_types()
-        return (self.validated(name).where(F.col(q.ACCEPTED))
-                .select(*[F.col(c).cast(types[c]).alias(c) for c in contract.column_names]))
+        store = self.store
+        if not (store.exists(name) and store.exists(f"{name}_rejected")):
+            _write_verdicts(store, self.validated(name), CONTRACTS[name])
+        return store.read(name)
 
     def report(self, name: str) -> DataFrame:
         """The validation result as published: source columns, accepted, violations."""
@@ -130,25 +156,19 @@ def load_booking_source(spark: SparkSession, source_dir: str,
     the rejected rows with their violations.  A child is checked against its
     parent's *written* accepted table, which keeps each plan short.  Tables whose
     parents are loaded are independent, so their jobs are submitted together
-    (``parallel`` at a time).  ``target`` defaults to a folder derived from
-    ``source_dir``, so a rerun replaces each table with identical content.
-    Returns one row of counts per source table, read from the written files.
+    (``parallel`` at a time).  ``target`` defaults to a folder derived from the input
+    files, so a rerun replaces each table with identical content.  Returns one row
+    of counts per source table, read from the written files.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    store = TableStore(spark, target or stable_dir(spark, "booking", source_dir))
+    store = TableStore(spark, target) if target else booking_store(spark, source_dir)
     accepted: dict[str, DataFrame] = {}
 
     def load(contract: TableContract) -> tuple[str, DataFrame, DataFrame]:
-        source = q.conform(read_table(spark, source_dir, contract.name,
-                                      contract.column_names, with_position=True), contract)
         parents = {col: accepted[parent] for col, parent in contract.parents.items()}
-        rows = validate_rows(source, contract, parents)
-        types = contract.business_types()
-        good = store.write(rows.where(F.col(q.ACCEPTED)).select(
-            *[F.col(c).cast(types[c]).alias(c) for c in contract.column_names]), contract.name)
-        bad = store.write(rows.where(~F.col(q.ACCEPTED)).select(
-            *contract.column_names, q.VIOLATIONS), f"{contract.name}_rejected")
+        rows = validate_rows(_source(spark, source_dir, contract), contract, parents)
+        good, bad = _write_verdicts(store, rows, contract)
         return contract.name, good, bad
 
     written: dict[str, tuple[DataFrame, DataFrame]] = {}

@@ -21,7 +21,7 @@ from tidemark.operators.keys import surrogate_keys
 from tidemark.plans.booking import BookingValidation
 from tidemark.schemas import MONEY, PASSENGER, TICKET
 from tidemark.session import new_run_dir, stable_dir
-from tidemark.sources.parquet import read_table, table_path
+from tidemark.sources.parquet import input_fingerprint, read_table
 from tidemark.sources.store import TableStore, materialize
 
 CRUISE_ATTRS = ("cruise_name", "cruise_category", "departure_date", "arrival_date",
@@ -126,15 +126,26 @@ class SalesStar:
         return self.booking.accepted("ticket")
 
     def build(self) -> DataFrame:
-        """Write calendar, the three dimensions, the fact and the tickets left out of it."""
-        spark, store = self.spark, self.store
+        """Write calendar, the three dimensions, the fact and the tickets left out of it.
+
+        The dimensions do not depend on each other, so their jobs are submitted
+        together from a small thread pool; the fact follows once all are written.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        spark, store, booking = self.spark, self.store, self.booking
         tickets = store.write(self.accepted_tickets(), "accepted_ticket")
-        calendar = store.write(sales_calendar(spark, tickets), "date_dim")
-        cruise_dim = store.write(cruise_dimension(self.booking.accepted("cruise"),
-                                                  self.booking.accepted("ship")), "cruise_dim")
-        passenger_dim = store.write(passenger_dimension(self.booking.accepted("passenger")),
-                                    "passenger_dim")
-        ticket_dim = store.write(ticket_dimension(tickets), "ticket_dim")
+        builders = {
+            "date_dim": lambda: sales_calendar(spark, tickets),
+            "cruise_dim": lambda: cruise_dimension(booking.accepted("cruise"),
+                                                   booking.accepted("ship")),
+            "passenger_dim": lambda: passenger_dimension(booking.accepted("passenger")),
+            "ticket_dim": lambda: ticket_dimension(tickets),
+        }
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            done = dict(zip(builders, pool.map(lambda n: store.write(builders[n](), n), builders)))
+        calendar, cruise_dim = done["date_dim"], done["cruise_dim"]
+        passenger_dim, ticket_dim = done["passenger_dim"], done["ticket_dim"]
         resolved, unresolved = fact_rows(ticket_dim.select(
             "ticket_id", "cruise_id", "passenger_id", "created_at"),
             calendar, cruise_dim, passenger_dim, ticket_dim)
@@ -155,18 +166,6 @@ STAR_SOURCES = ("ship", "cruise", "passenger", "ticket")
 HISTORY_SOURCES = (*STAR_SOURCES, "passenger_update", "ticket_update")
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str, tables) -> tuple[str, ...]:
-    """The data files behind the given source tables (listed by Spark, no job runs).
-
-    Source files are treated as immutable: new data arrives as new files, so the
-    file list identifies the input a star was built from.
-    """
-    files: list[str] = []
-    for name in tables:
-        files += sorted(spark.read.parquet(table_path(source_dir, name)).inputFiles())
-    return tuple(files)
-
-
 def star_store(spark: SparkSession, source_dir: str) -> TableStore:
     """Where the star built from this exact input lives."""
     return TableStore(spark, stable_dir(spark, "star",
@@ -278,15 +277,23 @@ class StarHistory:
             spark, "history", *input_fingerprint(spark, source_dir, HISTORY_SOURCES)))
 
     def apply(self) -> None:
-        """Apply both change batches to the initial dimensions (always recomputed)."""
+        """Apply both change batches to the initial dimensions (always recomputed).
+
+        The two histories are independent and are computed side by side.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
         s, base = self.spark, self.base
-        self.store.write(apply_passenger_history(base.table("passenger_dim"),
-                                                 _passenger_batch(s, self.source_dir)),
-                         "passenger_dim")
         ticket_batch = read_table(s, self.source_dir, "ticket_update",
                                   ["ticket_id", "ticket_price", "ticket_category",
                                    "effective_date", "changed_at"])
-        self.store.write(apply_ticket_history(base.table("ticket_dim"), ticket_batch), "ticket_dim")
+        jobs = {
+            "passenger_dim": lambda: apply_passenger_history(
+                base.table("passenger_dim"), _passenger_batch(s, self.source_dir)),
+            "ticket_dim": lambda: apply_ticket_history(base.table("ticket_dim"), ticket_batch),
+        }
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda n: self.store.write(jobs[n](), n), jobs))
 
     def table(self, name: str) -> DataFrame:
         if name in ("passenger_dim", "ticket_dim", "sales_fact", "fact_rejected"):

@@ -32,3 +32,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
         cols.append(F.struct(F.col("_metadata.file_path").alias("file"),
                              F.col("_metadata.row_index").alias("row")).alias(POSITION))
     return df.select(*cols)
+
+
+def input_fingerprint(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> tuple[str, ...]:
+    """The data files behind the given source tables, listed on the driver (no job runs).
+
+    Source files are treated as immutable (new data arrives as new files), so the
+    file list identifies the input a derived table was built from.
+    """
+    files: list[str] = []
+    for name in tables:
+        files += sorted(spark.read.parquet(table_path(source_dir, name)).inputFiles())
+    return tuple(files)

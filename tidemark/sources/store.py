@@ -3,10 +3,10 @@
 Spark's built-in Parquet tables have no transactions, so a table that a job both
 reads and rewrites (a dimension whose history is applied, say) must never be
 overwritten in place.  Each write goes to a new snapshot folder named by its write
-time; the current snapshot is the newest one whose ``_SUCCESS`` marker exists (Spark
-writes it when the job commits).  A half-written snapshot is therefore never
-visible, and the snapshot being read is never touched.  Finding it only lists
-files on the driver; no Spark job runs.
+time; once Spark has committed it, a one-row marker folder ``commit-<snapshot>`` is
+written beside it.  The current snapshot is the newest one with a marker, so a
+half-written snapshot is never visible and the snapshot being read is never
+touched.  Finding it only lists files on the driver; no Spark job runs.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class TableStore:
@@ -31,13 +32,13 @@ class TableStore:
         if name in self._known:
             return self._known[name]
         try:
-            markers = self.spark.read.text(f"{self.root}/{name}/snap-*/_SUCCESS").inputFiles()
-        except Exception:  # no snapshot folder matches yet
+            markers = self.spark.read.text(f"{self.root}/{name}/commit-snap-*").inputFiles()
+        except Exception:  # no marker matches yet
             return None
-        if not markers:
+        snapshots = {m.rstrip("/").rsplit("/", 2)[-2].removeprefix("commit-") for m in markers}
+        if not snapshots:
             return None
-        newest = max(markers, key=lambda p: p.rstrip("/").rsplit("/", 2)[-2])
-        self._known[name] = newest.rstrip("/").rsplit("/", 1)[0]
+        self._known[name] = f"{self.root}/{name}/{max(snapshots)}"
         return self._known[name]
 
     def exists(self, name: str) -> bool:
@@ -57,6 +58,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(snapshot)
+        marker = f"{self.root}/{name}/commit-{snapshot.rsplit('/', 1)[-1]}"
+        self.spark.range(1).coalesce(1).select(F.lit(snapshot).alias("value")).write.text(marker)
         self._known[name] = snapshot
         return self.spark.read.parquet(snapshot)
 
