@@ -149,14 +149,14 @@ def _load_levels() -> list[list[TableContract]]:
 
 
 def load_booking_source(spark: SparkSession, source_dir: str,
-                        target: str | None = None, parallel: int = 4) -> DataFrame:
+                        target: str | None = None, parallel: int = 8) -> DataFrame:
     """Validate all eight tables, parents first, and write two tables per source table.
 
     ``<table>`` holds the accepted rows in business types and ``<table>_rejected``
     the rejected rows with their violations.  A child is checked against its
     parent's *written* accepted table, which keeps each plan short.  Tables whose
     parents are loaded are independent, so their jobs are submitted together
-    (``parallel`` at a time).  ``target`` defaults to a folder derived from the input
+    (``parallel`` jobs at a time).  ``target`` defaults to a folder derived from the input
     files, so a rerun replaces each table with identical content.  Returns one row
     of counts per source table, read from the written files.
     """
@@ -164,19 +164,28 @@ def load_booking_source(spark: SparkSession, source_dir: str,
 
     store = TableStore(spark, target) if target else booking_store(spark, source_dir)
     accepted: dict[str, DataFrame] = {}
+    written: dict[str, tuple[DataFrame, DataFrame]] = {}
 
-    def load(contract: TableContract) -> tuple[str, DataFrame, DataFrame]:
+    def write(task: tuple[TableContract, bool]) -> DataFrame:
+        contract, good = task
         parents = {col: accepted[parent] for col, parent in contract.parents.items()}
         rows = validate_rows(_source(spark, source_dir, contract), contract, parents)
-        good, bad = _write_verdicts(store, rows, contract)
-        return contract.name, good, bad
+        if good:
+            types = contract.business_types()
+            return store.write(rows.where(F.col(q.ACCEPTED)).select(
+                *[F.col(c).cast(types[c]).alias(c) for c in contract.column_names]), contract.name)
+        return store.write(rows.where(~F.col(q.ACCEPTED)).select(
+            *contract.column_names, q.VIOLATIONS), f"{contract.name}_rejected")
 
-    written: dict[str, tuple[DataFrame, DataFrame]] = {}
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         for level in _load_levels():
-            for name, good, bad in pool.map(load, level):
-                accepted[name] = good
-                written[name] = (good, bad)
+            tasks = [(c, good) for c in level for good in (True, False)]
+            results = list(pool.map(write, tasks))
+            for c in level:
+                good = results[tasks.index((c, True))]
+                bad = results[tasks.index((c, False))]
+                accepted[c.name] = good
+                written[c.name] = (good, bad)
     marked = None
     for name, (good, bad) in written.items():
         for table, flag in ((good, True), (bad, False)):
