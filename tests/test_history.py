@@ -176,3 +176,19 @@ def test_passenger_version_as_of_matches_history(spark):
                                  "passenger_class"]), expected)
 
 
+
+
+def test_passenger_attribute_changes_counts_consecutive_differences(spark):
+    source = data_dir("sf0.01")
+    history = [r.asDict() for r in star.passenger_history_apply(spark, source).collect()]
+    by_key = {}
+    for v in history:
+        by_key.setdefault(v["passenger_id"], []).append(v)
+    expected = {c: 0 for c in star.PASSENGER_ATTRS}
+    for versions in by_key.values():
+        versions.sort(key=lambda v: (v["date_from"] is not None, v["date_from"]))
+        for a, b in zip(versions, versions[1:]):
+            for c in star.PASSENGER_ATTRS:
+                expected[c] += a[c] != b[c]
+    got = {r.attribute: r.changes for r in star.passenger_attribute_changes(spark, source).collect()}
+    assert got == expected and sum(expected.values()) > 0

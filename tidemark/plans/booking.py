@@ -223,3 +223,26 @@ def cruise_crew_roster(spark: SparkSession, source_dir: str) -> DataFrame:
                                   ["staff_id", "staff_surname", "staff_position"]),
                        "cruise_id", "staff_id", ["cruise_name"],
                        ["staff_surname", "staff_position"])
+
+
+def crew_cost_per_cruise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crew size and wage cost of each accepted cruise from its accepted crew links.
+
+    ``daily_cost`` is the sum of wage per hour times daily hours over the cruise's
+    distinct crew; ``crew_cost`` multiplies it by the cruise's length in days.  A
+    cruise without crew has zero cost.  Links are aggregated per cruise before the
+    join with the cruises, so a cruise with a very large crew is combined map-side.
+    """
+    b = BookingValidation(spark, source_dir)
+    staff = b.accepted("crew_member").select(
+        "staff_id", (F.col("wage_per_hour") * F.col("daily_hours")).alias("_daily"))
+    per_cruise = (b.accepted("cruise_crew").join(staff, "staff_id")
+                  .groupBy("cruise_id").agg(F.count(F.lit(1)).alias("crew"),
+                                            F.sum("_daily").alias("_daily_cost")))
+    cruises = b.accepted("cruise").select(
+        "cruise_id", F.datediff("arrival_date", "departure_date").alias("cruise_days"))
+    j = cruises.join(per_cruise, "cruise_id", "left")
+    daily = F.coalesce(F.col("_daily_cost"), F.lit(0)).cast("decimal(20,2)")
+    return j.select("cruise_id", F.coalesce("crew", F.lit(0)).cast("bigint").alias("crew"),
+                    daily.alias("daily_cost"), F.col("cruise_days").cast("int"),
+                    (daily * F.col("cruise_days")).cast("decimal(22,2)").alias("crew_cost"))

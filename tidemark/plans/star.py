@@ -449,3 +449,28 @@ def cruise_ship_denormalize(spark: SparkSession, source_dir: str) -> DataFrame:
     return denormalize(cruises, ships, "ship_id", ["ship_capacity", "ship_stars"]).select(
         "cruise_id", "cruise_name", "cruise_category", "departure_date", "arrival_date",
         "ship_id", "ship_capacity", "ship_stars")
+
+
+def version_changes(history: DataFrame, key: str, tracked) -> DataFrame:
+    """How often each tracked attribute differs between consecutive versions of a key.
+
+    Versions of a key are ordered by ``date_from`` (an open start first); each
+    version after the first is compared null-safely with the one before it.  The
+    window partitions by key, and a key has one version per distinct change date.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy(F.col("date_from").asc_nulls_first())
+    flags = F.array(*[F.struct(F.lit(c).alias("attribute"),
+                               (~F.col(c).eqNullSafe(F.lag(c).over(w))).alias("changed"))
+                      for c in tracked])
+    steps = history.select(F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
+                           flags.alias("_flags"))
+    return (steps.where("_has_prev").select(F.inline("_flags"))
+            .groupBy("attribute").agg(F.count_if("changed").cast("bigint").alias("changes")))
+
+
+def passenger_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per passenger attribute, how many new versions the change batch opened with it changed."""
+    return version_changes(passenger_history_apply(spark, source_dir), "passenger_id",
+                           PASSENGER_ATTRS)
