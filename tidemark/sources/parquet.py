@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Name of the column holding a row's stored position: (file path, row index in file).
+#: Name of the column holding a row's stored position as one long:
+#: file ordinal (files in path order) * 2^40 + row index inside the file.
 POSITION = "_stored_pos"
+_ROW_BITS = 40
+#: Up to this many files are numbered by a literal map in the plan; beyond it a
+#: broadcast join with the (file, ordinal) list is used.
+_MAP_LIMIT = 1024
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -21,17 +26,40 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
                with_position: bool = False) -> DataFrame:
     """Read a Parquet table, selecting columns by name (never by position).
 
-    With ``with_position`` the stored order of each row is kept as a struct of the
-    file path and the row's index inside that file, read from the Parquet file
-    metadata.  It does not depend on how Spark splits the files into tasks, so rules
-    such as "the first stored row wins" give the same answer on any cluster.
+    With ``with_position`` the stored order of each row is kept as one long built
+    from the file's rank among the table's files (in path order) and the row's index
+    inside that file, read from the Parquet file metadata.  It does not depend on how
+    Spark splits the files into tasks, so rules such as "the first stored row wins"
+    give the same answer on any cluster, and it shuffles as a fixed-width value.
     """
     df = spark.read.parquet(table_path(source_dir, name))
     cols: list[Column | str] = list(columns) if columns is not None else list(df.columns)
-    if with_position:
-        cols.append(F.struct(F.col("_metadata.file_path").alias("file"),
-                             F.col("_metadata.row_index").alias("row")).alias(POSITION))
-    return df.select(*cols)
+    if not with_position:
+        return df.select(*cols)
+    files = sorted(_normal_path(f) for f in df.inputFiles())
+    row = F.col("_metadata.row_index")
+    if len(files) <= 1:
+        return df.select(*cols, row.alias(POSITION))
+    path = F.col("_metadata.file_path")
+    if len(files) <= _MAP_LIMIT:
+        ordinals = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
+        ordinal = F.element_at(ordinals, _normal_path_col(path))
+        return df.select(*cols, (F.shiftleft(ordinal.cast("long"), _ROW_BITS) + row).alias(POSITION))
+    ranks = spark.createDataFrame(list(enumerate(files)), "_ordinal long, _file string")
+    with_file = df.select(*cols, _normal_path_col(path).alias("_file"), row.alias("_row"))
+    return (with_file.join(F.broadcast(ranks), "_file")
+            .select(*cols, (F.shiftleft("_ordinal", _ROW_BITS) + F.col("_row")).alias(POSITION)))
+
+
+def _normal_path(path: str) -> str:
+    """One spelling of a file URI (``file:///x`` and ``file:/x`` are the same file)."""
+    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+
+
+def _normal_path_col(path: Column) -> Column:
+    return F.when(path.startswith("file:///"),
+                  F.concat(F.lit("file:/"), path.substr(F.lit(9), F.length(path)))
+                  ).otherwise(path)
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> tuple[str, ...]:
