@@ -72,21 +72,30 @@ def sales_calendar(spark: SparkSession, tickets: DataFrame) -> DataFrame:
 
 
 def fact_rows(tickets: DataFrame, calendar: DataFrame, cruise_dim: DataFrame,
-              passenger_dim: DataFrame, ticket_dim: DataFrame) -> tuple[DataFrame, DataFrame]:
+              passenger_dim: DataFrame,
+              ticket_dim: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Resolve each ticket to the dimension versions valid on its sale date.
 
     Returns (resolved rows without fact_id, tickets lacking a valid version with
     the reason).  The calendar is broadcast: its size is the number of days in the
     sales span.  The other dimensions are joined on their natural key with the
-    validity range as a residual condition.
+    validity range as a residual condition.  When ``ticket_dim`` is None the
+    tickets already are ticket-dimension rows (an initial load, one version per
+    ticket), so they carry their own key and price and no self-join is needed.
     """
-    t = tickets.select("ticket_id", "cruise_id", "passenger_id",
-                       F.col("created_at").alias("sales_date"))
+    if ticket_dim is None:
+        t = tickets.select("ticket_id", "cruise_id", "passenger_id",
+                           F.col("created_at").alias("sales_date"), "ticket_dim_id",
+                           F.col("ticket_price").alias("ticket_revenue"))
+    else:
+        t = tickets.select("ticket_id", "cruise_id", "passenger_id",
+                           F.col("created_at").alias("sales_date"))
     t = lookup_as_of(t, cruise_dim, "cruise_id", "sales_date", ["cruise_dim_id"])
     t = lookup_as_of(t, passenger_dim, "passenger_id", "sales_date", ["passenger_dim_id"])
-    t = lookup_as_of(t, ticket_dim.select("ticket_id", "date_from", "date_to", "ticket_dim_id",
-                                          F.col("ticket_price").alias("ticket_revenue")),
-                     "ticket_id", "sales_date", ["ticket_dim_id", "ticket_revenue"])
+    if ticket_dim is not None:
+        t = lookup_as_of(t, ticket_dim.select("ticket_id", "date_from", "date_to", "ticket_dim_id",
+                                              F.col("ticket_price").alias("ticket_revenue")),
+                         "ticket_id", "sales_date", ["ticket_dim_id", "ticket_revenue"])
     t = t.join(F.broadcast(calendar.select("date_dim_id", F.col("sales_date"))),
                "sales_date", "left")
     reason = F.array_compact(F.array(
@@ -146,9 +155,7 @@ class SalesStar:
             done = dict(zip(builders, pool.map(lambda n: store.write(builders[n](), n), builders)))
         calendar, cruise_dim = done["date_dim"], done["cruise_dim"]
         passenger_dim, ticket_dim = done["passenger_dim"], done["ticket_dim"]
-        resolved, unresolved = fact_rows(ticket_dim.select(
-            "ticket_id", "cruise_id", "passenger_id", "created_at"),
-            calendar, cruise_dim, passenger_dim, ticket_dim)
+        resolved, unresolved = fact_rows(ticket_dim, calendar, cruise_dim, passenger_dim, None)
         missing_refs = tickets.where(F.col("cruise_id").isNull() | F.col("passenger_id").isNull()) \
             .select("ticket_id", F.col("created_at").alias("sales_date"),
                     F.array_compact(F.array(
@@ -410,9 +417,8 @@ def incremental_fact_load(star: SalesStar, tickets: DataFrame) -> DataFrame:
     if new_last is not None and new_last > last_day:
         extension = date_dimension(spark, first_day, new_last).where(F.col("sales_date") > F.lit(last_day))
         calendar = store.append(extension, "date_dim")
-    resolved, unresolved = fact_rows(
-        new_dim.select("ticket_id", "cruise_id", "passenger_id", "created_at"),
-        calendar, store.read("cruise_dim"), store.read("passenger_dim"), new_dim)
+    resolved, unresolved = fact_rows(new_dim, calendar, store.read("cruise_dim"),
+                                     store.read("passenger_dim"), None)
     after = int(fact.agg(F.max("fact_id")).first()[0] or 0)
     new_facts = number_facts(resolved, after=after)
     return store.append(new_facts, "sales_fact")
