@@ -168,3 +168,17 @@ def test_csv_folder_loader_takes_backlog_once_and_ignores_other_files(spark, scr
     again = pe.load_csv_folder(spark, incoming, f"{scratch}/t", f"{scratch}/ck", FLAT_EVENT_SCHEMA)
     again = pe.load_csv_folder(spark, incoming, f"{scratch}/t", f"{scratch}/ck", FLAT_EVENT_SCHEMA)
     assert sorted(r.page_title for r in again.collect()) == ["second", "t,1"]
+
+
+def test_fan_out_branch_restarted_alone_changes_nothing(spark, scratch):
+    landing, run = f"{scratch}/landing", f"{scratch}/run"
+    _land_ponds(spark, landing)
+    archive, averages = ps.fan_out(spark, landing, run, max_files_per_trigger=1)
+    archived = sorted(tuple(r) for r in archive.collect())
+    avg_rows = _avg_by_window(averages)
+    again = ps.archive_readings(spark, landing, f"{run}/archive", f"{run}/checkpoint-archive")
+    assert sorted(tuple(r) for r in again.collect()) == archived
+    rerun = ps.window_averages_complete(spark, landing, f"{run}/averages",
+                                        f"{run}/checkpoint-averages")
+    assert _avg_by_window(rerun) == avg_rows
+    assert len(archived) == sum(len(b) for b in LATE_BATCHES)
