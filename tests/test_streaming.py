@@ -182,3 +182,20 @@ def test_fan_out_branch_restarted_alone_changes_nothing(spark, scratch):
                                         f"{run}/checkpoint-averages")
     assert _avg_by_window(rerun) == avg_rows
     assert len(archived) == sum(len(b) for b in LATE_BATCHES)
+
+
+def test_device_csv_files_skip_each_header(spark, scratch):
+    folder = f"{scratch}/devices"
+    os.makedirs(folder)
+    header = ("pond_id,created_at,entry_id,temp_c,turbidity_ntu,dissolved_oxygen_g_ml,ph,"
+              "ammonia_g_ml,nitrate_g_ml,population,fish_length_cm,fish_weight_g")
+    for pond in (1, 2):
+        with open(f"{folder}/pond{pond}.csv", "w") as fh:
+            fh.write(header + "\n" + _pond_line(pond, 5, 20) + "\n" + _pond_line(pond, 6, 12.5) + "\n")
+    with open(f"{folder}/notes.txt", "w") as fh:
+        fh.write("not a device file\n")
+    stream = ps.stream_device_files(spark, folder)
+    q = stream.writeStream.format("memory").queryName("device_rows").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = spark.table("device_rows").collect()
+    assert sorted((r.pond_id, r.temp_c) for r in rows) == [(1, 12.5), (1, 20.0), (2, 12.5), (2, 20.0)]

@@ -78,3 +78,16 @@ def smoothed_rate(df: DataFrame, key: str, positive, name: str, weight: float =
     return df.groupBy(key).agg(
         ((F.sum(flag) + F.lit(weight * overall)) / (F.count(F.lit(1)) + F.lit(weight)))
         .alias(name))
+
+
+def evaluate_model(predictions: DataFrame, label: str = "label",
+                   prediction: str = "prediction") -> DataFrame:
+    """One row of scores for comparing classifiers: rows, accuracy, and per-class
+    recall averaged over the classes present (macro recall), from one aggregate."""
+    per_class = predictions.groupBy(label).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col(label) == F.col(prediction)).alias("_hit"))
+    return per_class.agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        (F.sum("_hit") / F.sum("_n")).cast("double").alias("accuracy"),
+        F.avg(F.col("_hit") / F.col("_n")).cast("double").alias("macro_recall"))

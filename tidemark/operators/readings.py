@@ -30,7 +30,8 @@ POND_READING_COLUMNS = [f.name for f in POND_READING_SCHEMA.fields]
 WATER_MEASURES = ("temp_c", "dissolved_oxygen_g_ml", "ph", "ammonia_g_ml", "nitrate_g_ml")
 
 
-def _typed(field: Column, dtype: T.DataType) -> Column:
+def typed_field(field: Column, dtype: T.DataType) -> Column:
+    """Type one text field leniently: unparseable text gives null, never an error."""
     if isinstance(dtype, T.IntegerType):
         return lenient_int(field)
     if isinstance(dtype, T.FloatType):
@@ -58,7 +59,7 @@ def parse_delimited(df: DataFrame, col: str, schema: T.StructType, sep: str = ",
     parts = F.split(text, "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep, -1)
     fields = [F.get(F.col("_parts"), i) for i in range(len(schema.fields))]
     typed = F.struct(*[F.col(k) for k in keep],
-                     *[_typed(f, s.dataType).alias(s.name) for f, s in zip(fields, schema.fields)])
+                     *[typed_field(f, s.dataType).alias(s.name) for f, s in zip(fields, schema.fields)])
     return df.select(*keep, parts.alias("_parts")).select(F.inline(F.array(typed)))
 
 

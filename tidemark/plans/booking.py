@@ -53,6 +53,31 @@ def _write_verdicts(store: TableStore, rows: DataFrame,
     return good, bad
 
 
+def table_load(df: DataFrame, contract: TableContract, store: TableStore,
+               parents: dict[str, DataFrame] | None = None,
+               position: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Check any DataFrame against a table contract and write accepted and rejected rows.
+
+    Columns are taken by name (the input's column order does not matter) and cast
+    to the contract's source types.  ``position`` names a column giving the stored
+    order for the first-row-wins key rule.  Without it each row gets a generated
+    position, written once so both outputs see the same one; the first row of a
+    repeated key is then arbitrary, which matters only when the copies differ.
+    Returns (accepted rows in business types, rejected rows with violations).
+    """
+    from tidemark.session import new_run_dir
+    from tidemark.sources.store import materialize
+
+    rows = q.conform(df, contract)
+    if position is None:
+        spark = df.sparkSession
+        rows = materialize(spark, rows.withColumn(POSITION, F.monotonically_increasing_id()),
+                           new_run_dir(spark, "table_load"))
+    elif position != POSITION:
+        rows = rows.withColumnRenamed(position, POSITION)
+    return _write_verdicts(store, validate_rows(rows, contract, parents), contract)
+
+
 class BookingValidation:
     """Validates the booking tables of one source folder, parents first.
 

@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.reports import measure_report
 from tidemark.plans.star import SalesStar, StarHistory, ensure_star
 
 
 
+def _totals() -> dict:
+    return {"tickets": F.sum("tickets"), "revenue": F.sum("revenue").cast("decimal(20,2)")}
+
+
 def _per_key(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("tickets"),
                                    F.sum("ticket_revenue").alias("revenue"))
@@ -43,11 +48,7 @@ def revenue_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, cal = star.table("sales_fact"), star.table("date_dim")
     pre = _per_key(fact, "date_dim_id").join(F.broadcast(cal), "date_dim_id")
     levels = ("sales_year", "sales_quarter", "sales_month", "sales_day")
-    out = pre.rollup(*levels).agg(
-        (F.grouping("sales_year") + F.grouping("sales_quarter") + F.grouping("sales_month")
-         + F.grouping("sales_day")).cast("int").alias("level"),
-        F.sum("tickets").alias("tickets"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
-    return out.select(*levels, "level", "tickets", "revenue")
+    return measure_report(pre, levels, _totals(), subtotals=True)
 
 
 def revenue_by_cruise_passenger_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,10 +59,7 @@ def revenue_by_cruise_passenger_rollup(spark: SparkSession, source_dir: str) ->
            .join(star.table("cruise_dim").select("cruise_dim_id", "cruise_id"), "cruise_dim_id")
            .join(star.table("passenger_dim").select("passenger_dim_id", "passenger_id"),
                  "passenger_dim_id"))
-    out = pre.rollup("cruise_id", "passenger_id").agg(
-        (F.grouping("cruise_id") + F.grouping("passenger_id")).cast("int").alias("level"),
-        F.sum("tickets").alias("tickets"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
-    return out.select("cruise_id", "passenger_id", "level", "tickets", "revenue")
+    return measure_report(pre, ("cruise_id", "passenger_id"), _totals(), subtotals=True)
 
 
 def revenue_by_passenger_country(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.readings import (POND_READING_COLUMNS, POND_READING_SCHEMA,
                                          WATER_MEASURES, flatten_window, grouped_avg,
-                                         parse_pond_lines, time_window)
+                                         parse_pond_lines, time_window, typed_field)
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
@@ -26,6 +26,23 @@ DEVICE_LINE_SCHEMA = T.StructType([
 AVERAGE_COLUMNS = ["start", "end", "pond_id", *[f"avg_{m}" for m in WATER_MEASURES]]
 
 
+def stream_device_files(spark: SparkSession, folder: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed readings from device ``.csv`` files dropped into ``folder``.
+
+    Every file starts with its own header line, which the CSV reader skips; the
+    fields are read as text by position and typed like device lines are.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in POND_READING_SCHEMA])
+    reader = (spark.readStream.schema(text_schema).option("header", "true")
+              .option("pathGlobFilter", "*.csv").option("mode", "PERMISSIVE"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.csv(folder)
+    return raw.select(*[typed_field(F.col(f.name), f.dataType).alias(f.name)
+                        for f in POND_READING_SCHEMA])
+
+
 def reading_stream(spark: SparkSession, landing: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed readings from landed device lines; each file's header line is skipped."""
@@ -34,6 +51,17 @@ def reading_stream(spark: SparkSession, landing: str,
     return parse_pond_lines(lines, keep=())
 
 
+def event_watermark(df: DataFrame, col: str = "created_at", delay: str = "15 seconds") -> DataFrame:
+    """Declare ``col`` the event time with ``delay`` of allowed lateness.
+
+    A local-time (``timestamp_ntz``) column is read as UTC first, since a
+    watermark needs an instant.
+    """
+    if df.schema[col].dataType.typeName() == "timestamp_ntz":
+        df = df.withColumn(col, F.to_utc_timestamp(F.col(col).cast("timestamp"), "UTC"))
+    return df.withWatermark(col, delay)
+
+
 def stream_window_avg(readings: DataFrame, delay: str = "15 seconds",
                       size: str = "30 seconds") -> DataFrame:
     """Per-pond averages of the water measures over epoch-aligned tumbling windows.
@@ -41,7 +69,7 @@ def stream_window_avg(readings: DataFrame, delay: str = "15 seconds",
     The watermark bounds the state in append mode; in complete mode every window is
     kept and late readings still count.
     """
-    timed = readings.where(F.col("created_at").isNotNull()).withWatermark("created_at", delay)
+    timed = event_watermark(readings.where(F.col("created_at").isNotNull()), "created_at", delay)
     out = grouped_avg(timed, [time_window("created_at", size).alias("window"), "pond_id"],
                       WATER_MEASURES)
     return flatten_window(out).select(*AVERAGE_COLUMNS)
