@@ -121,3 +121,17 @@ def test_table_load_by_name_with_whole_row_copies(spark):
         "ticket_category string, created_at date")
     _, bad = table_load(tickets, TICKET, store)
     assert bad.first().violations == ["out_of_range:ticket_price"]
+
+
+def test_approximate_distinct_counts_stay_within_bound(spark):
+    from tests.conftest import data_dir
+    from tidemark.plans import profiles
+    from tidemark.sources.parquet import read_table
+
+    source = data_dir("sf0.01")
+    approx = {(r.table_name, r.column_name): r.approx_distinct
+              for r in profiles.approx_distinct_counts(spark, source).collect()}
+    for table in ("pond_lines", "page_event_lines"):
+        for r in pr.distinct_counts(read_table(spark, source, table)).collect():
+            exact = r.n_distinct
+            assert abs(approx[(table, r.column_name)] - exact) <= 0.15 * max(exact, 1)

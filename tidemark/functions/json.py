@@ -13,8 +13,7 @@ def is_json_object(col: Column) -> Column:
     truncated text, arrays, scalars and null.  The closing-brace test rejects an
     object followed by trailing text.
     """
-    return F.coalesce(F.json_object_keys(col).isNotNull() & F.rtrim(col).endswith("}"),
-                      F.lit(False))
+    return F.coalesce(F.json_object_keys(col).isNotNull() & col.rlike(r"\}\s*$"), F.lit(False))
 
 
 def has_top_level_key(col: Column, key: str) -> Column:

@@ -38,11 +38,16 @@ def frequency_order(spark: SparkSession, source_dir: str) -> DataFrame:
                                           F.col("rank").cast("int"))
 
 
-def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct counts of every column of the two raw stream tables."""
+def approx_distinct_counts(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct counts of every column of the two raw stream tables.
+
+    HyperLogLog++ with a 2% relative standard deviation: a few kilobytes of sketch
+    per column and partition, merged map-side, keeps estimates well inside a 15%
+    bound where 5% sketches come close to it.
+    """
     out = None
     for name in ("pond_lines", "page_event_lines"):
-        part = pr.approx_distinct_counts(read_table(spark, source_dir, name)).select(
+        part = pr.approx_distinct_counts(read_table(spark, source_dir, name), rsd).select(
             F.lit(name).alias("table_name"), "column_name", "approx_distinct")
         out = part if out is None else out.unionByName(part)
     return out
