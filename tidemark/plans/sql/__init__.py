@@ -16,7 +16,11 @@ _INCLUDE = re.compile(r"\{(_?[a-z][a-z0-9_]*)\}")
 
 def reference_sql(name: str) -> str:
     """The text of ``<name>.sql`` with its includes expanded."""
-    text = (_HERE / f"{name}.sql").read_text()
+    return expand_sql((_HERE / f"{name}.sql").read_text())
+
+
+def expand_sql(text: str) -> str:
+    """Drop comment lines and replace each ``{name}`` with the text of ``name.sql``."""
     text = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
     return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text).strip().rstrip(";")
 
