@@ -192,3 +192,40 @@ def test_passenger_attribute_changes_counts_consecutive_differences(spark):
                 expected[c] += a[c] != b[c]
     got = {r.attribute: r.changes for r in star.passenger_attribute_changes(spark, source).collect()}
     assert got == expected and sum(expected.values()) > 0
+
+
+def test_sales_fact_resolves_versions_valid_on_sale_date(spark):
+    source = data_dir("sf0.01")
+    history = star.StarHistory(spark, source)
+    fact = {r.ticket_id: r for r in history.load_fact().collect()}
+    tickets = [r for r in history.table("accepted_ticket").collect()
+               if r.cruise_id is not None and r.passenger_id is not None]
+
+    def valid(versions, day):
+        hits = [v for v in versions if (v.date_from is None or v.date_from <= day)
+                and (v.date_to is None or day < v.date_to)]
+        assert len(hits) <= 1
+        return hits[0] if hits else None
+
+    def by(table, key):
+        out = {}
+        for v in history.table(table).collect():
+            out.setdefault(v[key], []).append(v)
+        return out
+
+    cruises, passengers, ticket_versions = (by("cruise_dim", "cruise_id"),
+                                            by("passenger_dim", "passenger_id"),
+                                            by("ticket_dim", "ticket_id"))
+    first_day = min(r.sales_date for r in history.table("date_dim").collect())
+    expected = {}
+    for t in sorted(tickets, key=lambda t: t.ticket_id):
+        c = valid(cruises.get(t.cruise_id, []), t.created_at)
+        p = valid(passengers.get(t.passenger_id, []), t.created_at)
+        v = valid(ticket_versions.get(t.ticket_id, []), t.created_at)
+        if c and p and v:
+            expected[t.ticket_id] = (len(expected) + 1, t.created_at,
+                                     (t.created_at - first_day).days + 1, c.cruise_dim_id,
+                                     p.passenger_dim_id, v.ticket_dim_id, v.ticket_price)
+    got = {k: (r.fact_id, r.sales_date, r.date_dim_id, r.cruise_dim_id, r.passenger_dim_id,
+               r.ticket_dim_id, r.ticket_revenue) for k, r in fact.items()}
+    assert got == expected and expected

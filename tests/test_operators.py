@@ -135,3 +135,20 @@ def test_approximate_distinct_counts_stay_within_bound(spark):
         for r in pr.distinct_counts(read_table(spark, source, table)).collect():
             exact = r.n_distinct
             assert abs(approx[(table, r.column_name)] - exact) <= 0.15 * max(exact, 1)
+
+
+def test_encoded_json_parses_back_to_the_record(spark):
+    from tests.conftest import data_dir
+    from tidemark.plans import page_events
+
+    source = data_dir("odd")
+    encoded = page_events.encode_page_event_json(spark, source)
+    back = ev.parse_json_typed(encoded, "json", ev.FLAT_EVENT_SCHEMA, keep=("line_id",))
+    flat = {r.line_id: tuple(r[c] for c in ev.FLAT_EVENT_COLUMNS)
+            for r in page_events.flatten_page_event(spark, source).collect()}
+    assert {r.line_id: tuple(r[c] for c in ev.FLAT_EVENT_COLUMNS) for r in back.collect()} == flat
+    import json
+
+    sample = [json.loads(r.json) for r in encoded.limit(50).collect()]
+    assert all(list(d) == ev.FLAT_EVENT_COLUMNS for d in sample)
+    assert any(v is None for d in sample for v in d.values())
