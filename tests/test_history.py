@@ -229,3 +229,27 @@ def test_sales_fact_resolves_versions_valid_on_sale_date(spark):
     got = {k: (r.fact_id, r.sales_date, r.date_dim_id, r.cruise_dim_id, r.passenger_dim_id,
                r.ticket_dim_id, r.ticket_revenue) for k, r in fact.items()}
     assert got == expected and expected
+
+
+def test_ticket_price_changes_match_consecutive_versions(spark):
+    source = data_dir("sf0.01")
+    history = [r.asDict() for r in star.ticket_history_apply(spark, source).collect()]
+    by_key = {}
+    for v in history:
+        by_key.setdefault(v["ticket_id"], []).append(v)
+    expected = {}
+    for versions in by_key.values():
+        versions.sort(key=lambda v: (v["date_from"] is not None, v["date_from"]))
+        for a, b in zip(versions, versions[1:]):
+            if a["ticket_price"] == b["ticket_price"]:
+                continue
+            row = expected.setdefault(b["ticket_category"], [0, 0, 0])
+            if b["ticket_price"] == 0:
+                row[2] += 1
+            elif b["ticket_price"] > a["ticket_price"]:
+                row[0] += 1
+            else:
+                row[1] += 1
+    got = {r.ticket_category: [r.rises, r.cuts, r.refunds]
+           for r in star.ticket_price_changes(spark, source).collect()}
+    assert got == expected and expected

@@ -127,3 +127,22 @@ def revenue_by_class_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
                "passenger_dim_id"))
     return j.groupBy("sales_year", "passenger_class").agg(
         F.sum("tickets").alias("tickets"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+
+
+def occupancy_by_ship_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ship and departure month: cruises, seats offered, tickets sold and load factor.
+
+    Tickets are counted per cruise first (one row per cruise), then rolled up to
+    the ship and month of departure; ``load_factor`` is tickets / seats as double,
+    null when no seats are offered.
+    """
+    star = ensure_star(spark, source_dir)
+    sold = star.table("sales_fact").groupBy("cruise_dim_id").agg(F.count(F.lit(1)).alias("sold"))
+    cruises = star.table("cruise_dim").join(sold, "cruise_dim_id", "left")
+    out = cruises.groupBy("ship_id", F.year("departure_date").alias("departure_year"),
+                          F.month("departure_date").alias("departure_month")).agg(
+        F.count(F.lit(1)).alias("cruises"),
+        F.sum("ship_capacity").cast("bigint").alias("seats"),
+        F.sum(F.coalesce("sold", F.lit(0))).cast("bigint").alias("tickets"))
+    return out.withColumn("load_factor", F.when(F.col("seats") > 0,
+                                                F.col("tickets") / F.col("seats")).cast("double"))

@@ -480,3 +480,27 @@ def passenger_attribute_changes(spark: SparkSession, source_dir: str) -> DataFra
     """Per passenger attribute, how many new versions the change batch opened with it changed."""
     return version_changes(passenger_history_apply(spark, source_dir), "passenger_id",
                            PASSENGER_ATTRS)
+
+
+def price_moves(history: DataFrame) -> DataFrame:
+    """Per ticket category of the new version: price rises, cuts and refunds to zero.
+
+    Each ticket version after the first is compared with the one before it (by
+    ``date_from``); versions whose price did not change are not counted.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("ticket_id").orderBy(F.col("date_from").asc_nulls_first())
+    steps = history.select("ticket_category", "ticket_price",
+                           F.lag("ticket_price").over(w).alias("_before"))
+    moved = steps.where(F.col("_before").isNotNull() & (F.col("ticket_price") != F.col("_before")))
+    return moved.groupBy("ticket_category").agg(
+        F.count_if(F.col("ticket_price") > F.col("_before")).cast("bigint").alias("rises"),
+        F.count_if((F.col("ticket_price") < F.col("_before")) & (F.col("ticket_price") != 0))
+        .cast("bigint").alias("cuts"),
+        F.count_if(F.col("ticket_price") == 0).cast("bigint").alias("refunds"))
+
+
+def ticket_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price rises, cuts and refunds opened by the ticket change batch, per category."""
+    return price_moves(ticket_history_apply(spark, source_dir))
