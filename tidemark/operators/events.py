@@ -92,9 +92,32 @@ def flatten_json(df: DataFrame, col: str = "data", keep: tuple[str, ...] = ()) -
 
 def flatten_page_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
                         kind: str = "message") -> DataFrame:
-    """Messages that parse, without test traffic, as flat eight-field records."""
-    kept = drop_malformed_json(filter_event_kind(lines, kind=kind))
-    return drop_canary(flatten_json(kept, "data", keep), F.col("domain"))
+    """Messages that parse, without test traffic, as flat eight-field records.
+
+    The kind filter runs first and reaches the Parquet scan.  Each payload is then
+    parsed twice, once for its top-level keys and once for the fields, behind a
+    one-row generator: without it Catalyst would copy the parses into every
+    pushed-down condition and parse each document several more times.
+    """
+    data = F.col("data")
+    parsed = filter_event_kind(lines, kind=kind).select(F.inline(F.array(F.struct(
+        *[F.col(k) for k in keep],
+        F.json_object_keys(data).alias("_keys"),
+        data.rlike(r"\}\s*$").alias("_closed"),
+        F.from_json(data, RAW_EVENT_SCHEMA).alias("_e")))))
+    objects = parsed.where(F.col("_keys").isNotNull() & F.col("_closed"))
+    flat = objects.select(
+        *keep,
+        F.col("_e.database").alias("database"),
+        F.col("_e.meta.domain").alias("domain"),
+        F.col("_e.meta.stream").alias("stream"),
+        iso_instant(F.col("_e.meta.dt")).alias("timestamp"),
+        F.col("_e.page_title").alias("page_title"),
+        F.col("_e.performer.user_text").alias("user_text"),
+        F.col("_e.performer.user_is_bot").alias("user_is_bot"),
+        F.array_contains(F.col("_keys"), "comment").alias("comment"),
+    )
+    return drop_canary(flat, F.col("domain"))
 
 
 def json_lines_encode(df: DataFrame, cols: list[str] | None = None) -> Column:

@@ -23,8 +23,14 @@ def valid_on(date_from: Column, date_to: Column, day: Column) -> Column:
 
 def lookup_current(df: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
                    date_to: str = "date_to") -> DataFrame:
-    """Pair each row with the open version (``date_to`` null) of its key, if any."""
-    current = dim.where(F.col(date_to).isNull()).select(key, *cols)
+    """Pair each row with the open version (``date_to`` null) of its key, if any.
+
+    The dimension is first cut to the keys present in ``df`` (a semi-join that
+    adaptive execution broadcasts when ``df``'s keys are few), so a small batch does
+    not shuffle a large dimension.
+    """
+    current = (dim.where(F.col(date_to).isNull()).join(df.select(key).distinct(), key, "left_semi")
+               .select(key, *cols))
     return df.join(current, on=key, how="left")
 
 
