@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -56,9 +59,22 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tidemark/{label}/run-{uuid.uuid4().hex[:12]}"
 
 
+@functools.cache
+def code_digest() -> str:
+    """A digest of this library's source, so tables built by other code are not reused."""
+    h = hashlib.sha1()
+    for path in sorted(Path(__file__).parent.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            h.update(path.relative_to(Path(__file__).parent).as_posix().encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def stable_dir(spark: SparkSession, label: str, *parts: str) -> str:
-    """A folder whose name depends only on its label and parts, so reruns reuse it."""
-    import hashlib
+    """A folder whose name depends only on its label, its parts and the library code.
 
-    digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
+    Reruns over the same input (and the same code) find it again and can reuse or
+    replace what it holds.
+    """
+    digest = hashlib.sha1("\x00".join((code_digest(), *parts)).encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/tidemark/{label}/{digest}"
