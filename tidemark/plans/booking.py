@@ -179,21 +179,20 @@ def load_booking_source(spark: SparkSession, source_dir: str,
 
     ``<table>`` holds the accepted rows in business types and ``<table>_rejected``
     the rejected rows with their violations.  A child is checked against its
-    parent's *written* accepted table, which keeps each plan short.  Tables whose
-    parents are loaded are independent, so their jobs are submitted together
-    (``parallel`` jobs at a time).  ``target`` defaults to a folder derived from the input
+    parent's *written* accepted table, which keeps each plan short.  Every table's
+    two writes start as soon as its parents are written, so independent tables load
+    side by side (at least ``parallel`` jobs at a time).  ``target`` defaults to a folder derived from the input
     files, so a rerun replaces each table with identical content.  Returns one row
     of counts per source table, read from the written files.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    from concurrent.futures import Future, ThreadPoolExecutor
 
     store = TableStore(spark, target) if target else booking_store(spark, source_dir)
-    accepted: dict[str, DataFrame] = {}
-    written: dict[str, tuple[DataFrame, DataFrame]] = {}
+    futures: dict[tuple[str, bool], Future] = {}
 
-    def write(task: tuple[TableContract, bool]) -> DataFrame:
-        contract, good = task
-        parents = {col: accepted[parent] for col, parent in contract.parents.items()}
+    def write(contract: TableContract, good: bool) -> DataFrame:
+        parents = {col: futures[(parent, True)].result()
+                   for col, parent in contract.parents.items()}
         rows = validate_rows(_source(spark, source_dir, contract), contract, parents)
         if good:
             types = contract.business_types()
@@ -202,15 +201,14 @@ def load_booking_source(spark: SparkSession, source_dir: str,
         return store.write(rows.where(~F.col(q.ACCEPTED)).select(
             *contract.column_names, q.VIOLATIONS), f"{contract.name}_rejected")
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for level in _load_levels():
-            tasks = [(c, good) for c in level for good in (True, False)]
-            results = list(pool.map(write, tasks))
-            for c in level:
-                good = results[tasks.index((c, True))]
-                bad = results[tasks.index((c, False))]
-                accepted[c.name] = good
-                written[c.name] = (good, bad)
+    # parents are submitted first; a child's task waits only for its own parents
+    order = [c for level in _load_levels() for c in level]
+    with ThreadPoolExecutor(max_workers=max(parallel, 2 * len(order))) as pool:
+        for contract in order:
+            for good in (True, False):
+                futures[(contract.name, good)] = pool.submit(write, contract, good)
+        written = {c.name: (futures[(c.name, True)].result(), futures[(c.name, False)].result())
+                   for c in order}
     marked = None
     for name, (good, bad) in written.items():
         for table, flag in ((good, True), (bad, False)):
