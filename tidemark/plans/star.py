@@ -130,9 +130,12 @@ class SalesStar:
         self._tickets = tickets
 
     def accepted_tickets(self) -> DataFrame:
-        if self._tickets is not None:
-            return self._tickets
-        return self.booking.accepted("ticket")
+        """Accepted tickets: the booking load's table, or the given rows written once."""
+        if self._tickets is None:
+            return self.booking.accepted("ticket")
+        if not self.store.exists("accepted_ticket"):
+            self.store.write(self._tickets, "accepted_ticket")
+        return self.store.read("accepted_ticket")
 
     def build(self) -> DataFrame:
         """Write calendar, the three dimensions, the fact and the tickets left out of it.
@@ -143,7 +146,7 @@ class SalesStar:
         from concurrent.futures import ThreadPoolExecutor
 
         spark, store, booking = self.spark, self.store, self.booking
-        tickets = store.write(self.accepted_tickets(), "accepted_ticket")
+        tickets = self.accepted_tickets()
         builders = {
             "date_dim": lambda: sales_calendar(spark, tickets),
             "cruise_dim": lambda: cruise_dimension(booking.accepted("cruise"),
@@ -166,6 +169,8 @@ class SalesStar:
         return store.write(number_facts(resolved), "sales_fact")
 
     def table(self, name: str) -> DataFrame:
+        if name == "accepted_ticket":
+            return self.accepted_tickets()
         return self.store.read(name)
 
 
@@ -305,12 +310,14 @@ class StarHistory:
     def table(self, name: str) -> DataFrame:
         if name in ("passenger_dim", "ticket_dim", "sales_fact", "fact_rejected"):
             return self.store.read(name)
+        if name == "accepted_ticket":
+            return self.base.accepted_tickets()
         return self.base.table(name)
 
     def load_fact(self) -> DataFrame:
         """Apply the histories, then resolve every accepted ticket with both references."""
         self.apply()
-        tickets = self.base.table("accepted_ticket").where(
+        tickets = self.base.accepted_tickets().where(
             F.col("cruise_id").isNotNull() & F.col("passenger_id").isNotNull())
         resolved, unresolved = fact_rows(tickets, self.table("date_dim"), self.table("cruise_dim"),
                                          self.table("passenger_dim"), self.table("ticket_dim"))
@@ -327,21 +334,20 @@ class StarHistory:
 def passenger_history_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     """The passenger dimension after applying the passenger change batch: every version.
 
-    The first load is written, the history is computed from that snapshot and
-    written as a new snapshot, so the snapshot being read is never overwritten.
+    Starts from the star's first load of the dimension (built once per input) and
+    writes the history as a new snapshot elsewhere, so the table being read is never
+    overwritten.
     """
+    dim = ensure_star(spark, source_dir).table("passenger_dim")
     store = TableStore(spark, new_run_dir(spark, "passenger_history"))
-    dim = store.write(passenger_dimension(BookingValidation(spark, source_dir).accepted("passenger")),
-                      "passenger_dim")
     return store.write(apply_passenger_history(dim, _passenger_batch(spark, source_dir)),
                        "passenger_dim")
 
 
 def ticket_history_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ticket dimension after applying the ticket change batch: every version."""
+    dim = ensure_star(spark, source_dir).table("ticket_dim")
     store = TableStore(spark, new_run_dir(spark, "ticket_history"))
-    dim = store.write(ticket_dimension(BookingValidation(spark, source_dir).accepted("ticket")),
-                      "ticket_dim")
     batch = read_table(spark, source_dir, "ticket_update",
                        ["ticket_id", "ticket_price", "ticket_category", "effective_date",
                         "changed_at"])
