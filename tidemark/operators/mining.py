@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before an
+    iterative fit.  Inputs that already have that many partitions are left alone, so
+    large tables are not shuffled; small ones (a single-row-group file, say) stop
+    running every pass of the algorithm in one or two tasks."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def cluster_pipeline(features: Sequence[str], k: int, seed: int) -> Pipeline:
     """Assemble, scale to unit variance, then k-means."""
     return Pipeline(stages=[
@@ -25,7 +34,7 @@ def cluster_pipeline(features: Sequence[str], k: int, seed: int) -> Pipeline:
 def cluster_rows(df: DataFrame, features: Sequence[str], k: int = 4,
                  seed: int = 7) -> tuple[DataFrame, PipelineModel]:
     """Assign each row a cluster; returns (rows with ``features`` and ``cluster``, model)."""
-    model = cluster_pipeline(features, k, seed).fit(df)
+    model = cluster_pipeline(features, k, seed).fit(balanced(df))
     return model.transform(df), model
 
 
@@ -54,7 +63,7 @@ def classify_rows(train: DataFrame, test: DataFrame, numeric: Sequence[str],
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label_ix",
                                     predictionCol="_prediction_ix", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed, maxBins=max_bins)
-    model = Pipeline(stages=[*indexers, label_ix, assembler, forest]).fit(train)
+    model = Pipeline(stages=[*indexers, label_ix, assembler, forest]).fit(balanced(train))
     labels = model.stages[len(indexers)].labels
     to_label = IndexToString(inputCol="_prediction_ix", outputCol="prediction", labels=labels)
     return to_label.transform(model.transform(test))

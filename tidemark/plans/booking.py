@@ -42,15 +42,20 @@ def _source(spark: SparkSession, source_dir: str, contract: TableContract) -> Da
                                 with_position=True), contract)
 
 
-def _write_verdicts(store: TableStore, rows: DataFrame,
-                    contract: TableContract) -> tuple[DataFrame, DataFrame]:
+def _write_verdicts(store: TableStore, rows: DataFrame, contract: TableContract,
+                    concurrent: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows in business types and rejected rows with their violations."""
+    from concurrent.futures import ThreadPoolExecutor
+
     types = contract.business_types()
-    good = store.write(rows.where(F.col(q.ACCEPTED)).select(
-        *[F.col(c).cast(types[c]).alias(c) for c in contract.column_names]), contract.name)
-    bad = store.write(rows.where(~F.col(q.ACCEPTED)).select(
-        *contract.column_names, q.VIOLATIONS), f"{contract.name}_rejected")
-    return good, bad
+    good = rows.where(F.col(q.ACCEPTED)).select(
+        *[F.col(c).cast(types[c]).alias(c) for c in contract.column_names])
+    bad = rows.where(~F.col(q.ACCEPTED)).select(*contract.column_names, q.VIOLATIONS)
+    jobs = [(good, contract.name), (bad, f"{contract.name}_rejected")]
+    if not concurrent:
+        return tuple(store.write(df, name) for df, name in jobs)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return tuple(pool.map(lambda job: store.write(*job), jobs))
 
 
 def table_load(df: DataFrame, contract: TableContract, store: TableStore,
@@ -104,10 +109,21 @@ class BookingValidation:
         return validate_rows(_source(self.spark, self.source_dir, contract), contract, parents)
 
     def accepted(self, name: str) -> DataFrame:
-        """Accepted rows in business types (money as decimal(10,2))."""
+        """Accepted rows in business types (money as decimal(10,2)).
+
+        Missing parents are loaded first, side by side, then this table's two
+        outputs are written as concurrent jobs.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
         store = self.store
         if not (store.exists(name) and store.exists(f"{name}_rejected")):
-            _write_verdicts(store, self.validated(name), CONTRACTS[name])
+            contract = CONTRACTS[name]
+            parents = sorted(set(contract.parents.values()))
+            if parents:
+                with ThreadPoolExecutor(max_workers=len(parents)) as pool:
+                    list(pool.map(self.accepted, parents))
+            _write_verdicts(store, self.validated(name), contract, concurrent=True)
         return store.read(name)
 
     def report(self, name: str) -> DataFrame:
