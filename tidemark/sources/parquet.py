@@ -43,7 +43,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     path = F.col("_metadata.file_path")
     if len(files) <= _MAP_LIMIT:
         ordinals = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
-        ordinal = F.element_at(ordinals, _normal_path_col(path))
+        file = _normal_path_col(path)
+        ordinal = F.coalesce(F.try_element_at(ordinals, file),
+                             F.raise_error(F.concat(F.lit("file not in listing: "), file)))
         return df.select(*cols, (F.shiftleft(ordinal.cast("long"), _ROW_BITS) + row).alias(POSITION))
     ranks = spark.createDataFrame(list(enumerate(files)), "_ordinal long, _file string")
     with_file = df.select(*cols, _normal_path_col(path).alias("_file"), row.alias("_row"))
