@@ -1,6 +1,6 @@
 -- Each passenger change labelled against the stored passenger version.
 WITH {_star_tables}
-SELECT u.passenger_id, u.effective_date, u.changed_at, d.passenger_id IS NOT NULL AS passenger_exists,
+SELECT u.passenger_id, u.effective_date, timezone('UTC', u.changed_at) AS changed_at, d.passenger_id IS NOT NULL AS passenger_exists,
        d.passenger_dim_id,
        d.passenger_id IS NULL
        OR u.passenger_name IS DISTINCT FROM d.passenger_name
