@@ -12,6 +12,7 @@ one micro-batch per arrival batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,14 +27,22 @@ def _seconds(delay: str) -> int:
     return int(value) * scale[unit]
 
 
+def batch_maxima(df: DataFrame, batch_col: str, time_col: str) -> DataFrame:
+    """The latest event time of each arrival batch (one row per batch)."""
+    return df.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
+
+
 def watermark_per_batch(df: DataFrame, batch_col: str, time_col: str,
-                        delay: str = "15 seconds") -> DataFrame:
+                        delay: str = "15 seconds",
+                        per_batch: DataFrame | None = None) -> DataFrame:
     """One row per arrival batch with the watermark in force while it was processed.
 
     The table has one row per batch, so the running maximum over it (a window with
     no partition key) stays small however many readings each batch holds.
+    ``per_batch`` may pass in already computed ``batch_maxima``.
     """
-    per_batch = df.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
+    if per_batch is None:
+        per_batch = batch_maxima(df, batch_col, time_col)
     before = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
         batch_col,
@@ -42,9 +51,10 @@ def watermark_per_batch(df: DataFrame, batch_col: str, time_col: str,
 
 
 def with_watermark_in_force(df: DataFrame, batch_col: str, time_col: str,
-                            delay: str = "15 seconds") -> DataFrame:
+                            delay: str = "15 seconds",
+                            per_batch: DataFrame | None = None) -> DataFrame:
     """Add the ``watermark`` column of each row's arrival batch."""
-    marks = watermark_per_batch(df, batch_col, time_col, delay)
+    marks = watermark_per_batch(df, batch_col, time_col, delay, per_batch)
     return df.join(F.broadcast(marks), batch_col, "left")
 
 
@@ -72,11 +82,15 @@ def append_mode_window_averages(df: DataFrame, batch_col: str, time_col: str = "
     watermark are emitted, each once.
     """
     timed = df.where(F.col(time_col).isNotNull())
-    marked = with_watermark_in_force(timed, batch_col, time_col, delay)
+    # one row per batch, kept in memory: it yields both the per-batch watermarks and
+    # the final one without another pass over the readings
+    per_batch = batch_maxima(timed, batch_col, time_col).cache()
+    marked = with_watermark_in_force(timed, batch_col, time_col, delay, per_batch)
     on_time = marked.where(F.col("watermark").isNull() | (F.col(time_col) >= F.col("watermark")))
     out = flatten_window(grouped_avg(on_time, [time_window(time_col, size).alias("window"), *keys],
                                      measures))
-    last = final_watermark(timed, time_col, delay).first()[0]
+    last = per_batch.agg(F.max("_batch_max")).first()[0]
     if last is None:
         return out.where(F.lit(False))
-    return out.where(F.col("end") <= F.lit(last))
+    cutoff = last - dt.timedelta(seconds=_seconds(delay))
+    return out.where(F.col("end") <= F.lit(cutoff))
