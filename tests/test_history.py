@@ -253,3 +253,23 @@ def test_ticket_price_changes_match_consecutive_versions(spark):
     got = {r.ticket_category: [r.rises, r.cuts, r.refunds]
            for r in star.ticket_price_changes(spark, source).collect()}
     assert got == expected and expected
+
+
+def test_revenue_by_country_at_sale_follows_history(spark):
+    from tidemark.plans import reports
+
+    source = data_dir("sf0.01")
+    history = star.StarHistory(spark, source)
+    fact = history.ensure_fact().collect()
+    country = {r.passenger_dim_id: (r.passenger_id, r.passenger_country)
+               for r in history.table("passenger_dim").collect()}
+    expected = {}
+    for f in fact:
+        pid, c = country[f.passenger_dim_id]
+        row = expected.setdefault(c, [0, set(), decimal.Decimal(0)])
+        row[0] += 1
+        row[1].add(pid)
+        row[2] += f.ticket_revenue
+    got = {r.passenger_country: (r.tickets, r.buyers, r.revenue)
+           for r in reports.revenue_by_country_at_sale(spark, source).collect()}
+    assert got == {c: (n, len(b), rev) for c, (n, b, rev) in expected.items()}

@@ -146,3 +146,18 @@ def occupancy_by_ship_month(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(F.coalesce("sold", F.lit(0))).cast("bigint").alias("tickets"))
     return out.withColumn("load_factor", F.when(F.col("seats") > 0,
                                                 F.col("tickets") / F.col("seats")).cast("double"))
+
+
+def revenue_by_country_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets, buyers and revenue by the country the buyer had on the sale date.
+
+    Uses the fact resolved against passenger history, so a passenger who moved is
+    counted under the country valid when each ticket was sold.
+    """
+    history = StarHistory(spark, source_dir)
+    pre = _per_key(history.ensure_fact(), "passenger_dim_id").join(
+        history.table("passenger_dim").select("passenger_dim_id", "passenger_id",
+                                              "passenger_country"), "passenger_dim_id")
+    return pre.groupBy("passenger_country").agg(
+        F.sum("tickets").alias("tickets"), F.count_distinct("passenger_id").alias("buyers"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
