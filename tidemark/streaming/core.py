@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,23 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Run stateful queries with ``n`` shuffle (state) partitions, then restore the setting.
+
+    A streaming aggregation keeps one state store per shuffle partition and fixes
+    the number at its first run; adaptive coalescing does not apply to it.  Callers
+    wait for their queries to finish inside the block.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

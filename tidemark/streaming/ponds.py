@@ -12,7 +12,8 @@ from tidemark.operators.readings import (POND_READING_COLUMNS, POND_READING_SCHE
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
-from tidemark.streaming.core import csv_sink, parquet_sink, run_available, stream_table
+from tidemark.streaming.core import (csv_sink, parquet_sink, run_available, state_partitions,
+                                     stream_table)
 from tidemark.streaming.page_events import exact_glob, load_csv_folder
 
 #: Raw device lines as they land.
@@ -111,40 +112,55 @@ def read_reading_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def window_averages_complete(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the complete-mode averages over all landed lines; return the latest snapshot."""
+                             max_files_per_trigger: int | None = None,
+                             partitions: int | None = None) -> DataFrame:
+    """Run the complete-mode averages over all landed lines; return the latest snapshot.
+
+    ``partitions`` sets the number of state partitions on the first run (default:
+    the session's shuffle partitions).
+    """
     averages = stream_window_avg(reading_stream(spark, landing, max_files_per_trigger))
-    run_available(averages_snapshot_sink(averages, out, checkpoint))
+    with state_partitions(spark, partitions):
+        run_available(averages_snapshot_sink(averages, out, checkpoint))
     return latest_snapshot(spark, out)
 
 
 def window_averages_append(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           partitions: int | None = None) -> DataFrame:
     """Run the append-mode averages: each window is written once, after the watermark."""
     averages = stream_window_avg(reading_stream(spark, landing, max_files_per_trigger))
-    run_available(parquet_sink(averages, out, checkpoint))
+    with state_partitions(spark, partitions):
+        run_available(parquet_sink(averages, out, checkpoint))
     return spark.read.parquet(out)
 
 
 def fan_out(spark: SparkSession, landing: str, run: str,
-            max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+            max_files_per_trigger: int | None = None,
+            partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """One parsed stream feeding the raw archive and the complete-mode averages.
 
     Each branch is its own query with its own checkpoint, so either can be
     restarted alone.  Returns (archive read back, latest averages).
     """
     readings = reading_stream(spark, landing, max_files_per_trigger)
-    q1 = archive_sink(readings, f"{run}/archive", f"{run}/checkpoint-archive") \
-        .trigger(availableNow=True).start()
-    q2 = averages_snapshot_sink(stream_window_avg(readings), f"{run}/averages",
-                                f"{run}/checkpoint-averages").trigger(availableNow=True).start()
-    for q in (q1, q2):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    with state_partitions(spark, partitions):
+        q1 = archive_sink(readings, f"{run}/archive", f"{run}/checkpoint-archive") \
+            .trigger(availableNow=True).start()
+        q2 = averages_snapshot_sink(stream_window_avg(readings), f"{run}/averages",
+                                    f"{run}/checkpoint-averages").trigger(availableNow=True).start()
+        for q in (q1, q2):
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise q.exception()
     return read_reading_archive(spark, f"{run}/archive"), latest_snapshot(spark, f"{run}/averages")
 
 
+def core_count(spark: SparkSession) -> int:
+    """One state partition per core the session runs on."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _landing(source_dir: str) -> str:
     return exact_glob(table_path(source_dir, "pond_lines"))
 
@@ -159,12 +175,13 @@ def pond_window_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the device-line table through the complete-mode 30-second averages."""
     run = new_run_dir(spark, "pond_averages")
     return window_averages_complete(spark, _landing(source_dir), f"{run}/averages",
-                                    f"{run}/checkpoint")
+                                    f"{run}/checkpoint", partitions=core_count(spark))
 
 
 def pond_stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run archive and averages from one parsed stream; return the averages."""
-    _, averages = fan_out(spark, _landing(source_dir), new_run_dir(spark, "pond_fan_out"))
+    _, averages = fan_out(spark, _landing(source_dir), new_run_dir(spark, "pond_fan_out"),
+                          partitions=core_count(spark))
     return averages
 
 
