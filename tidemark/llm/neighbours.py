@@ -35,7 +35,7 @@ class Lists:
     centroids: int = 64
     replicas: int = 2
     replica_ratio: float = 1.05
-    probes: int = 40
+    probes: int = 36
     probe_ratio: float = 1.5
     neighbours: int = 16
     rounds: int = 8
@@ -47,7 +47,7 @@ def balanced_centroids(points: np.ndarray, settings: Lists) -> np.ndarray:
     points = np.unique(points, axis=0)  # copies must not draw several centroids
     size = min(settings.centroids, len(points))
     centroids = points[rng.choice(len(points), size, replace=False)]
-    load = np.ones(size)
+    load, length = np.ones(size), np.linalg.norm(points, axis=1).mean()
     for _ in range(settings.rounds):
         distances = _distances(points, centroids)
         owner = np.argmin(distances + 0.1 * distances.mean() * load, axis=1)
@@ -55,7 +55,9 @@ def balanced_centroids(points: np.ndarray, settings: Lists) -> np.ndarray:
         load = counts / max(1.0, counts.mean())
         sums = np.zeros_like(centroids)
         np.add.at(sums, owner, points)
-        centroids = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centroids)
+        centroids = np.where(counts[:, None] > 0, sums, centroids)
+        # At their points' usual length; an average is shorter and, near the middle, close to everything.
+        centroids *= length / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
     return centroids
 
 
@@ -65,47 +67,52 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def centroid_graph(centroids: np.ndarray, neighbours: int) -> np.ndarray:
-    """For each centroid its nearest others, and the next one in order, which keeps all reachable."""
+    """Which centroids are linked: each to its nearest others, and to the next, so that all are reachable."""
     order = np.argsort(_distances(centroids, centroids), axis=1, kind="stable")[:, 1:neighbours + 1]
-    return np.column_stack([order, (np.arange(len(centroids)) + 1) % len(centroids)])
+    graph = np.zeros((len(centroids), len(centroids)), np.float32)
+    np.put_along_axis(graph, order, 1, axis=1)
+    graph[np.arange(len(graph)), np.arange(1, len(graph) + 1) % len(graph)] = 1
+    return graph
 
 
 def nearest_lists(points: np.ndarray, centroids: np.ndarray, graph: np.ndarray, usual: float, count: int,
-                  ratio: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Walk the graph from each point's best entry until no unseen neighbour is among the closest.
+                  ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Point and list indices of up to ``count`` nearest lists per point, within ``ratio`` of the nearest.
 
-    Yields the index of each point and its lists, nearest first, within ``ratio`` of the nearest.
-    Points closer to a centroid than the ``usual`` distance are taken to be that far away, since
-    a centroid that sits on a point would otherwise rule out all others.
+    All points walk the graph at once, from a few entries: each opens the closest centroids it has
+    seen and looks at their neighbours, until the closest are all open.  Points closer to a
+    centroid than the ``usual`` distance are taken to be that far away, since a centroid that
+    sits on a point would otherwise rule out all others.
     """
-    count = min(count, len(centroids))
-    for i, point in enumerate(points):
-        distances = np.full(len(centroids), np.inf)
-        opened_ = np.zeros(len(centroids), bool)
-        edge = np.arange(0, len(centroids), max(1, len(centroids) // 8))
-        while len(edge):
-            distances[edge] = np.sqrt(((centroids[edge] - point) ** 2).sum(axis=1))
-            closest = np.argsort(distances, kind="stable")[:count]
-            fresh = closest[~opened_[closest] & np.isfinite(distances[closest])]
-            opened_[fresh] = True
-            edge = np.unique(graph[fresh])
-            edge = edge[np.isinf(distances[edge])]
-        closest = closest[np.isfinite(distances[closest])]
-        yield i, closest[distances[closest] <= ratio * max(usual, distances[closest[0]])]
+    shape = len(points), len(centroids)
+    count = min(count, shape[1])
+    beam = min(max(count, 8), shape[1])
+    distances, open_ = np.full(shape, np.inf), np.zeros(shape, bool)
+    seen = np.zeros(shape, bool)
+    seen[:, ::max(1, shape[1] // 8)] = True
+    while seen.any():
+        point, centroid = np.nonzero(seen)
+        distances[point, centroid] = np.sqrt(((points[point] - centroids[centroid]) ** 2).sum(axis=1))
+        furthest = np.partition(distances, beam - 1, axis=1)[:, beam - 1:beam]
+        fresh = (distances <= furthest) & np.isfinite(distances) & ~open_
+        open_ |= fresh
+        seen = (fresh.astype(np.float32) @ graph > 0) & np.isinf(distances)
+    furthest = np.partition(distances, count - 1, axis=1)[:, count - 1]
+    reach = np.minimum(furthest, ratio * np.maximum(usual, distances.min(axis=1)))
+    return np.nonzero((distances <= reach[:, None]) & np.isfinite(distances))
 
 
 def _deal(centroids: np.ndarray, graph: np.ndarray, usual: float, count: int, ratio: float):
     """Give every row a copy per list that it belongs to."""
 
     def deal(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                points = matrix(batch["vector"])
-                lists = [found for _, found in nearest_lists(points, centroids, graph, usual, count, ratio)]
-                rows = batch.take(pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(lists).astype(np.int32)), rows["vec_id"], rows["vector"]],
-                    names=["list", "vec_id", "vector"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                row, found = nearest_lists(matrix(batch["vector"]), centroids, graph, usual, count, ratio)
+                copies = batch.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), copies["vec_id"], copies["vector"]],
+                                                 names=["list", "vec_id", "vector"])
 
     return deal
 
@@ -116,13 +123,16 @@ def _search(k: int):
             for row in range(batch.num_rows):
                 ids, vectors = opened(batch, row, "ids", "vectors")
                 query_ids, queries = opened(batch, row, "query_ids", "queries")
-                for query_id, query in zip(query_ids, queries):
-                    scores = np.where(ids == query_id, -np.inf, vectors @ query)
-                    top = best(scores, ids, k)
-                    top = top[np.isfinite(scores[top])]
-                    exact = (vectors[top] * query).sum(axis=1)
+                for at in range(0, len(queries), 256):
+                    scores = queries[at:at + 256] @ vectors.T
+                    own = query_ids[at:at + 256]
+                    tops = [best(np.where(ids == i, -np.inf, s), ids, k) for i, s in zip(own, scores)]
+                    asked, found = np.repeat(np.arange(len(tops)), [len(t) for t in tops]), np.concatenate(tops)
+                    other = ids[found] != own[asked]
+                    asked, found = asked[other], found[other]
+                    exact = (vectors[found] * queries[at:at + 256][asked]).sum(axis=1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(top), query_id)), pa.array(ids[top]), pa.array(exact)], schema=_FOUND)
+                        [pa.array(own[asked]), pa.array(ids[found]), pa.array(exact)], schema=_FOUND)
 
     return search
 

@@ -21,35 +21,39 @@ from tidemark.llm.vectors import BLOCK_ROWS, best, merged, opened, packed, usabl
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-def _max_score(query: np.ndarray, own: int, ids: np.ndarray, postings: np.ndarray,
-               low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of the ``k`` best vectors of a shard for one query.
+def _max_score(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+               k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Index of each query with positions and scores of its ``k`` best vectors of a shard.
 
-    ``postings`` has a row of weights per term.  Scores are counted from each term's smallest
-    contribution, so that none is negative.
+    A term's contributions are counted from its smallest one, so that none is negative.
     """
-    least = np.minimum(query * low, query * high)
-    bounds = np.maximum(query * low, query * high) - least
-    order = np.argsort(-bounds)  # essential terms first
-    rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0.0)  # what the terms from here on can add
-    base = least.sum()
+    low, high = vectors.min(axis=0), vectors.max(axis=0)
+    least = np.minimum(queries * low, queries * high)
+    bounds = np.maximum(queries * low, queries * high) - least
+    order = np.argsort(bounds, axis=1)  # weakest terms first
+    reach = np.cumsum(np.take_along_axis(bounds, order, axis=1), axis=1)
     # The first vectors, scored in full, set the score to beat.
-    head = np.flatnonzero(ids[:16 * k] != own)
-    first = query @ postings[:, head]
-    beat = np.partition(first, -k)[-k] if len(first) >= k else -np.inf
-    essential = max(1, int(np.searchsorted(-rest, -(beat - base), "right"))) if np.isfinite(beat) else len(order)
-    essential = min(essential, len(order))
-    terms = order[:essential]
-    partial = query[terms] @ postings[terms] - least[terms].sum() + base
-    alive = np.flatnonzero((partial + rest[essential] >= beat) & (ids != own))
-    partial = partial[alive]
-    for at in range(essential, len(order), 8):  # probe the others while competitive
-        terms = order[at:at + 8]
-        partial += query[terms] @ postings[np.ix_(terms, alive)] - least[terms].sum()
-        stays = partial + rest[min(at + 8, len(order))] >= beat
-        alive, partial = alive[stays], partial[stays]
-    top = best(partial, ids[alive], k)
-    return alive[top], partial[top]
+    head = np.where(ids[:32 * k] == own[:, None], -np.inf, queries @ vectors[:32 * k].T)
+    beat = np.sort(head, axis=1)[:, -k] if head.shape[1] >= k else np.full(len(queries), -np.inf)
+    spare = np.count_nonzero(reach + least.sum(axis=1)[:, None] < beat[:, None], axis=1)
+    # Traverse the essential postings of all queries together: other components count as least.
+    weak = np.zeros(queries.shape, bool)
+    np.put_along_axis(weak, order, np.arange(queries.shape[1]) < spare[:, None], axis=1)
+    partial = np.where(weak, 0, queries) @ vectors.T + np.where(weak, least, 0).sum(axis=1)[:, None]
+    gain = np.where(weak, bounds, 0).sum(axis=1)
+    for i, scores in enumerate(partial):
+        alive = np.flatnonzero(scores + gain[i] >= beat[i])
+        alive = alive[ids[alive] != own[i]]
+        scores, left = scores[alive], gain[i]
+        strongest = order[i, :spare[i]][::-1]
+        for at in range(0, spare[i], 8):  # probe the others while competitive
+            terms = strongest[at:at + 8]
+            scores = scores + vectors[np.ix_(alive, terms)] @ queries[i, terms] - least[i, terms].sum()
+            left -= bounds[i, terms].sum()
+            stays = scores + left >= beat[i]
+            alive, scores = alive[stays], scores[stays]
+        top = best(scores, ids[alive], k)
+        yield i, alive[top], scores[top]
 
 
 def _search(k: int):
@@ -57,13 +61,14 @@ def _search(k: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, vectors = opened(batch, row, "ids", "vectors")
-                postings = np.ascontiguousarray(vectors.T)
-                low, high = postings.min(axis=1), postings.max(axis=1)
-                for query_id, query in zip(*opened(batch, row, "query_ids", "queries")):
-                    at, scores = _max_score(query, query_id, ids, postings, low, high, k)
+                query_ids, queries = opened(batch, row, "query_ids", "queries")
+                for at in range(0, len(queries), 256):
+                    own = query_ids[at:at + 256]
+                    found = list(_max_score(queries[at:at + 256], own, ids, vectors, k))
+                    sizes = [len(f) for _, f, _ in found]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), query_id)), pa.array(ids[at]), pa.array(scores.astype(np.int64))],
-                        schema=_FOUND)
+                        [pa.array(np.repeat(own, sizes)), pa.array(ids[np.concatenate([f for _, f, _ in found])]),
+                         pa.array(np.concatenate([s for _, _, s in found]).astype(np.int64))], schema=_FOUND)
 
     return search
 
