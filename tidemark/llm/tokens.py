@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.blocks import answers, meet, pack, questions, unpack
+from tidemark.llm.blocks import answers, buckets_of, meet, pack, questions, unpack
 from tidemark.llm.texts import slices, string_hashes
 
 _BLANK_RUN = re.compile(r"\s ")
@@ -66,6 +66,20 @@ def _read(path: str) -> str:
         return file.read()
 
 
+def _distinct_words(texts: pa.Array, buckets: int) -> Iterator[tuple[int, pa.Array]]:
+    """The distinct words of some texts by bucket, always in the same order; never none at all."""
+    seen: set[str] = {""}
+    for value in texts:
+        seen.update(split_words(value.as_py() or ""))
+    words = pa.array(sorted(seen), pa.string())
+    bucket = (string_hashes(words) % np.uint64(buckets)).astype(np.int64)
+    words = words.take(pa.array(np.argsort(bucket, kind="stable")))
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+    for i, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+        if end > start:
+            yield i, words[start:end]
+
+
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids") -> DataFrame:
     """Add ``to``: the token ids of each whole text as little-endian unsigned 32-bit integers.
 
@@ -79,41 +93,43 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "
     if to in docs.columns:
         docs = docs.drop(to)
     schema = T.StructType([*docs.schema.fields, T.StructField(to, T.BinaryType())])
-    arrow_word = pa.schema([("word", pa.string())])
-    arrow_ids = pa.schema([("word", pa.string()), ("ids", pa.binary())])
+    word_schema = pa.schema([("bucket", pa.int32()), ("word", pa.string())])
+    buckets = buckets_of(docs)
+    id_type = pa.uint16() if _tokenizer(definition).get_vocab_size() <= 1 << 16 else pa.uint32()
+    id_schema = pa.schema([("bucket", pa.int32()), ("ids", pa.list_(id_type))])
 
     def ask(block: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
-        seen: set[str] = {""}
-        for value in block[text]:
-            seen.update(split_words(value.as_py() or ""))
-        words = pa.array(sorted(seen), pa.string())
-        bucket = (string_hashes(words) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-        words = words.take(pa.array(order))
-        for i, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-            if end > start:
-                yield i, pack(pa.RecordBatch.from_arrays([words[start:end]], schema=arrow_word))
+        for bucket, words in _distinct_words(block[text], buckets):
+            yield bucket, pack(pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(words), bucket, np.int32)), words], schema=word_schema))
 
     def answer(messages):
         known: dict[str, bytes] = {}
         tokenizer = _tokenizer(definition)
         for block, body in messages:
-            words = unpack(body)["word"]
-            listed = words.to_pylist()
-            new = [w for w in listed if w not in known]
-            for start in range(0, len(new), 10_000):
-                part = new[start:start + 10_000]
+            asked = unpack(body)
+            words = asked["word"].to_pylist()
+            new = [w for w in words if w not in known]
+            for start in range(0, len(new), 1000):
+                part = new[start:start + 1000]
                 for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                     known[word] = np.array(coded.ids, "<u4").tobytes()
-            ids = pa.array([known[w] for w in listed], pa.binary())
-            yield block, pack(pa.RecordBatch.from_arrays([words, ids], schema=arrow_ids))
+            found = [known[w] for w in words]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                           pa.array(np.frombuffer(b"".join(found), "<u4")).cast(id_type))
+            yield block, pack(pa.RecordBatch.from_arrays(
+                [asked["bucket"], ids], schema=id_schema))
 
     def finish(block: pa.RecordBatch, replies: list[bytes]) -> Iterator[pa.RecordBatch]:
+        asked = dict(_distinct_words(block[text], buckets))
         table: dict[str, bytes] = {}
-        for body in replies:
-            part = unpack(body)
-            table.update(zip(part["word"].to_pylist(), part["ids"].to_pylist()))
+        while replies:
+            part = unpack(replies.pop())
+            ends = (part["ids"].offsets.to_numpy() * 4).tolist()
+            ids = part["ids"].values.cast(pa.uint32()).to_numpy().tobytes()
+            words = asked.pop(part["bucket"][0].as_py()).to_pylist()
+            table.update((word, ids[start:end]) for word, start, end in zip(words, ends, ends[1:]))
         for part in slices(block, text, 4 << 20):
             ids = [b"".join(map(table.__getitem__, split_words(value.as_py() or ""))) for value in part[text]]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())],
@@ -129,13 +145,12 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", to: str
     UTF-8 become replacement characters.  Null ids give a null text, and an id outside the
     vocabulary an error.  A column already named ``to`` is replaced.
     """
-    definition = _read(tokenizer_file)
+    pieces = _pieces(_read(tokenizer_file))
     if to in docs.columns:
         docs = docs.drop(to)
     schema = T.StructType([*docs.schema.fields, T.StructField(to, T.StringType())])
 
     def joined(batches):
-        pieces = _pieces(definition)
         for batch in batches:
             for part in slices(batch, ids, 4 << 20):
                 texts = []
