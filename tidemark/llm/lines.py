@@ -33,7 +33,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", window: int = 3)
     added ones are replaced.
     """
     docs = docs.drop("n_lines", "n_removed").withColumn("_doc", F.xxhash64(key, "text"))
-    lines = F.split("text", "\n")
+    # Split behind a one-row generator: inlined, the split would run again for every line used.
+    docs = docs.withColumn("_lines", F.explode(F.array(F.split("text", "\n"))))
+    lines = F.col("_lines")
     found = (docs.select(F.col(key).alias("_key"), "_doc", F.explode(_window_hashes(lines, window)).alias("w"))
              .where("w.solid").select("_key", "_doc", "w.at", "w.h1", "w.h2"))
     place = F.struct("_key", "_doc", "at")
@@ -43,13 +45,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", window: int = 3)
     covered = later.groupBy("_doc").agg(F.collect_set("at").alias("_starts"))
     positions = F.flatten(F.transform("_starts", lambda i: F.sequence(i, i + window - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    text = F.array_join(F.transform("_kept", lambda i: F.get(lines, i)), "\n")
     hit = F.col("_starts").isNotNull()
     return (docs.join(covered, "_doc", "left")
+            .withColumn("_kept", F.explode(F.array(kept)))
             .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-            .withColumn("n_removed", F.when(hit, F.size(lines) - F.size(kept)).otherwise(0).cast("long"))
+            .withColumn("n_removed", F.when(hit, F.size(lines) - F.size("_kept")).otherwise(0).cast("long"))
             .withColumn("text", F.when(hit, text).otherwise(F.col("text")))
-            .drop("_doc", "_starts"))
+            .drop("_doc", "_starts", "_lines", "_kept"))
 
 
 def repeated_lines_removed(docs: DataFrame) -> DataFrame:
