@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from tidemark.llm.blocks import answers, buckets_of, meet, pack, questions, unpack
 from tidemark.llm.texts import slices, string_hashes
 
+_PART_BYTES = 2 << 20  # of text whose words are Python objects at a time
 _BLANK_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 
@@ -66,12 +68,16 @@ def _read(path: str) -> str:
         return file.read()
 
 
-def _distinct_words(texts: pa.Array, buckets: int) -> Iterator[tuple[int, pa.Array]]:
-    """The distinct words of some texts by bucket, always in the same order; never none at all."""
-    seen: set[str] = {""}
-    for value in texts:
-        seen.update(split_words(value.as_py() or ""))
-    words = pa.array(sorted(seen), pa.string())
+def _split_texts(texts: pa.Array) -> list[list[str]]:
+    return [split_words(value.as_py() or "") for value in texts]
+
+
+def _distinct_words(block: pa.RecordBatch, text: str, buckets: int) -> Iterator[tuple[int, pa.Array]]:
+    """The distinct words of a block by bucket, always in the same order; never none at all."""
+    parts = [pa.array([""])]
+    for part in slices(block, text, _PART_BYTES):
+        parts.append(pa.array(sorted(set().union(*_split_texts(part[text]))), pa.string()))
+    words = pc.unique(pa.concat_arrays(parts))
     bucket = (string_hashes(words) % np.uint64(buckets)).astype(np.int64)
     words = words.take(pa.array(np.argsort(bucket, kind="stable")))
     ends = np.cumsum(np.bincount(bucket, minlength=buckets))
@@ -99,7 +105,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "
     id_schema = pa.schema([("bucket", pa.int32()), ("ids", pa.list_(id_type))])
 
     def ask(block: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
-        for bucket, words in _distinct_words(block[text], buckets):
+        for bucket, words in _distinct_words(block, text, buckets):
             yield bucket, pack(pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(words), bucket, np.int32)), words], schema=word_schema))
 
@@ -122,17 +128,21 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "
                 [asked["bucket"], ids], schema=id_schema))
 
     def finish(block: pa.RecordBatch, replies: list[bytes]) -> Iterator[pa.RecordBatch]:
-        asked = dict(_distinct_words(block[text], buckets))
-        table: dict[str, bytes] = {}
+        asked, words, ids = dict(_distinct_words(block, text, buckets)), [], []
         while replies:
             part = unpack(replies.pop())
-            ends = (part["ids"].offsets.to_numpy() * 4).tolist()
-            ids = part["ids"].values.cast(pa.uint32()).to_numpy().tobytes()
-            words = asked.pop(part["bucket"][0].as_py()).to_pylist()
-            table.update((word, ids[start:end]) for word, start, end in zip(words, ends, ends[1:]))
-        for part in slices(block, text, 4 << 20):
-            ids = [b"".join(map(table.__getitem__, split_words(value.as_py() or ""))) for value in part[text]]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())],
+            words.append(asked.pop(part["bucket"][0].as_py()))
+            ids.append(part["ids"])
+        words, ids = pa.concat_arrays(words), pa.concat_arrays(ids)
+        for part in slices(block, text, _PART_BYTES):
+            texts = _split_texts(part[text])
+            own = pa.array(set().union(*texts), pa.string())
+            found = ids.take(pc.index_in(own, value_set=words))
+            ends = (found.offsets.to_numpy() * 4).tolist()
+            packed = found.values.cast(pa.uint32()).to_numpy().tobytes()
+            table = {word: packed[start:end] for word, start, end in zip(own.to_pylist(), ends, ends[1:])}
+            coded = [b"".join(map(table.__getitem__, pieces)) for pieces in texts]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(coded, pa.binary())],
                                              names=[*part.schema.names, to])
 
     return meet(docs, text, answers(questions(docs, text, ask), answer), finish, schema)
