@@ -26,9 +26,10 @@ class Lists:
     """How vectors are dealt to lists and how many lists a query reads.
 
     ``sample`` bounds the rows that centroids are fitted on, ``centroids`` their number, which
-    also bounds the graph in memory.  A vector joins up to ``replicas`` lists whose distance is
+    also bounds the graph in memory; small tables get fewer, so that a list holds ``list_rows``
+    or more.  A vector joins up to ``replicas`` lists whose distance is
     within ``replica_ratio`` of the nearest; a query reads up to ``probes`` lists within
-    ``probe_ratio`` of its nearest.
+    ``probe_ratio`` of its nearest, and at least ``least_probes``.
     """
 
     sample: int = 8192
@@ -37,6 +38,8 @@ class Lists:
     replica_ratio: float = 1.05
     probes: int = 36
     probe_ratio: float = 1.5
+    least_probes: int = 8
+    list_rows: int = 80
     neighbours: int = 16
     rounds: int = 8
 
@@ -45,7 +48,7 @@ def balanced_centroids(points: np.ndarray, settings: Lists) -> np.ndarray:
     """K-means in which crowded centroids look further away, so that lists stay even."""
     rng = np.random.default_rng(11)
     points = np.unique(points, axis=0)  # copies must not draw several centroids
-    size = min(settings.centroids, len(points))
+    size = max(1, min(settings.centroids, len(points) // settings.list_rows))
     centroids = points[rng.choice(len(points), size, replace=False)]
     load, length = np.ones(size), np.linalg.norm(points, axis=1).mean()
     for _ in range(settings.rounds):
@@ -76,8 +79,8 @@ def centroid_graph(centroids: np.ndarray, neighbours: int) -> np.ndarray:
 
 
 def nearest_lists(points: np.ndarray, centroids: np.ndarray, graph: np.ndarray, usual: float, count: int,
-                  ratio: float) -> tuple[np.ndarray, np.ndarray]:
-    """Point and list indices of up to ``count`` nearest lists per point, within ``ratio`` of the nearest.
+                  ratio: float, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Point and list indices of the ``least`` to ``count`` nearest lists per point, within ``ratio`` of the nearest.
 
     All points walk the graph at once, from a few entries: each opens the closest centroids it has
     seen and looks at their neighbours, until the closest are all open.  Points closer to a
@@ -98,18 +101,19 @@ def nearest_lists(points: np.ndarray, centroids: np.ndarray, graph: np.ndarray,
         open_ |= fresh
         seen = (fresh.astype(np.float32) @ graph > 0) & np.isinf(distances)
     furthest = np.partition(distances, count - 1, axis=1)[:, count - 1]
-    reach = np.minimum(furthest, ratio * np.maximum(usual, distances.min(axis=1)))
+    near = np.partition(distances, min(least, count) - 1, axis=1)[:, min(least, count) - 1]
+    reach = np.minimum(furthest, np.maximum(near, ratio * np.maximum(usual, distances.min(axis=1))))
     return np.nonzero((distances <= reach[:, None]) & np.isfinite(distances))
 
 
-def _deal(centroids: np.ndarray, graph: np.ndarray, usual: float, count: int, ratio: float):
+def _deal(centroids: np.ndarray, graph: np.ndarray, usual: float, count: int, ratio: float, least: int = 1):
     """Give every row a copy per list that it belongs to."""
 
     def deal(batches) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
-                row, found = nearest_lists(matrix(batch["vector"]), centroids, graph, usual, count, ratio)
+                row, found = nearest_lists(matrix(batch["vector"]), centroids, graph, usual, count, ratio, least)
                 copies = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), copies["vec_id"], copies["vector"]],
                                                  names=["list", "vec_id", "vector"])
@@ -155,7 +159,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: Lists
     usual = float(_distances(sample, centroids).min(axis=1).mean())
     listed = "list int, vec_id long, vector array<double>"
     members = vectors.mapInArrow(_deal(centroids, graph, usual, settings.replicas, settings.replica_ratio), listed)
-    probing = queries.mapInArrow(_deal(centroids, graph, usual, settings.probes, settings.probe_ratio), listed)
+    probing = queries.mapInArrow(_deal(centroids, graph, usual, settings.probes, settings.probe_ratio,
+                                       settings.least_probes), listed)
     stored = packed(members, "list", ids="ids", values="vectors")
     asked = packed(probing, "list", ids="query_ids", values="queries")
     found = (stored.join(asked, "list").repartition(parts)
