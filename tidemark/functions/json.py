@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def is_json_object(col: Column) -> Column:
     """True when the text parses as a JSON object (surrounding whitespace allowed).
 
-    ``json_object_keys`` is null for anything that is not an object: empty or
-    truncated text, arrays, scalars and null.  The closing-brace test rejects an
-    object followed by trailing text.
+    The text is read as the one element of a list: text that is empty, truncated, a scalar or
+    a list gives no object, and anything after the object makes more than one or none.
     """
-    return F.coalesce(F.json_object_keys(col).isNotNull() & col.rlike(r"\}\s*$"), F.lit(False))
+    objects = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def has_top_level_key(col: Column, key: str) -> Column:

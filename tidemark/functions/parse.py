@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?\d+$"
 #: An optional sign and a decimal fraction (digits on at least one side of the point).
 DECIMAL_TEXT = r"^[+-]?(\d+\.\d*|\.\d+)$"
+#: A decimal number with an optional exponent, or a word for a value that is no number.
+FLOAT_TEXT = r"(?i)^([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)$"
 #: Date and time of day, separated by a space or T, no zone.
 LOCAL_DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 #: ISO-8601 instant: date, T, time with optional fraction, and Z or a +hh:mm offset.
@@ -21,23 +23,26 @@ def lenient_int(col: Column) -> Column:
     Exponent forms (1e2), blanks-only and other text give null, as does overflow.
     """
     t = F.trim(col)
+    # the fraction is cut off as text, so that no rounding can reach the whole part
+    whole = F.regexp_replace(F.regexp_replace(t, r"\.\d*$", ""), r"^[+-]?$", "0")
     # the integer cast accepts exactly a sign and ASCII digits; only its failures
     # need the decimal test
     return F.coalesce(t.try_cast("int"),
-                      F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast("int")))
+                      F.when(t.rlike(DECIMAL_TEXT), whole.try_cast("int")))
 
 
 def lenient_float(col: Column) -> Column:
     """32-bit float from text; ``nan`` gives NaN, unparseable text gives null."""
-    return F.trim(col).try_cast("float")
+    t = F.trim(col)
+    return F.when(t.rlike(FLOAT_TEXT), t.try_cast("float"))
 
 
 def local_timestamp(col: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` (space or T) read in the session time zone; else null."""
+    """``yyyy-MM-dd HH:mm:ss`` (space or T) read as UTC in any session; else null."""
     t = F.trim(col)
     return F.when(t.rlike(LOCAL_DATETIME_TEXT),
-                  F.try_to_timestamp(F.regexp_replace(t, "T", " "),
-                                     F.lit("yyyy-MM-dd HH:mm:ss")))
+                  F.try_to_timestamp(F.concat(F.regexp_replace(t, "T", " "), F.lit("Z")),
+                                     F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def iso_instant(col: Column) -> Column:

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism before an
-    iterative fit.  Inputs that already have that many partitions are left alone, so
-    large tables are not shuffled; small ones (a single-row-group file, say) stop
-    running every pass of the algorithm in one or two tasks."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Spread rows over the session's shuffle partitions before an iterative fit, so that
+    no pass of the algorithm runs in the few tasks of a small file."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def cluster_pipeline(features: Sequence[str], k: int, seed: int) -> Pipeline:

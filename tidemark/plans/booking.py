@@ -225,13 +225,14 @@ def load_booking_source(spark: SparkSession, source_dir: str,
                 futures[(contract.name, good)] = pool.submit(write, contract, good)
         written = {c.name: (futures[(c.name, True)].result(), futures[(c.name, False)].result())
                    for c in order}
-    marked = None
+    names = F.explode(F.array(*[F.lit(name) for name in written]))
+    marked = spark.range(1).select(names.alias("table_name"), F.lit(None).cast("boolean").alias("ok"))
     for name, (good, bad) in written.items():
         for table, flag in ((good, True), (bad, False)):
             part = table.select(F.lit(name).alias("table_name"), F.lit(flag).alias("ok"))
-            marked = part if marked is None else marked.unionByName(part)
+            marked = marked.unionByName(part)
     result = marked.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("ok")).alias("rows_accepted"),
+        F.count("ok").alias("rows_in"), F.count_if(F.col("ok")).alias("rows_accepted"),
         F.count_if(~F.col("ok")).alias("rows_rejected"))
     return result
 

@@ -407,11 +407,18 @@ def incremental_fact_load(star: SalesStar, tickets: DataFrame) -> DataFrame:
 
     New tickets get ticket-dimension versions and fact ids after the largest
     existing ones, in ticket_id order; the calendar is extended forward so existing
-    day keys stay valid.  A repeated run finds nothing new and appends nothing.
+    day keys stay valid.  A repeated run finds nothing new and appends nothing, and a run
+    after one that stopped halfway goes on with the versions that are already stored.
+    Tickets that cannot be resolved are kept with their reasons in ``fact_unresolved`` and
+    tried again by the next run.
     """
     spark, store = star.spark, star.store
     fact = store.read("sales_fact")
     ticket_dim = store.read("ticket_dim")
+    loaded = ticket_dim.join(fact.select("ticket_dim_id"), "ticket_dim_id", "left_semi").select("ticket_id")
+    waiting = tickets.select("ticket_id").join(loaded, "ticket_id", "left_anti").distinct()
+    first_versions = ticket_dim.groupBy("ticket_id").agg(F.min("ticket_dim_id").alias("ticket_dim_id"))
+    stored = ticket_dim.join(first_versions.join(waiting, "ticket_id"), ["ticket_id", "ticket_dim_id"], "left_semi")
     new_tickets = tickets.join(ticket_dim.select("ticket_id"), "ticket_id", "left_anti")
     last_key = int(ticket_dim.agg(F.max("ticket_dim_id")).first()[0] or 0)
     new_dim = materialize(spark, ticket_dimension(new_tickets, after=last_key),
@@ -423,8 +430,9 @@ def incremental_fact_load(star: SalesStar, tickets: DataFrame) -> DataFrame:
     if new_last is not None and new_last > last_day:
         extension = date_dimension(spark, first_day, new_last).where(F.col("sales_date") > F.lit(last_day))
         calendar = store.append(extension, "date_dim")
-    resolved, unresolved = fact_rows(new_dim, calendar, store.read("cruise_dim"),
+    resolved, unresolved = fact_rows(new_dim.unionByName(stored), calendar, store.read("cruise_dim"),
                                      store.read("passenger_dim"), None)
+    store.write(unresolved, "fact_unresolved")
     after = int(fact.agg(F.max("fact_id")).first()[0] or 0)
     new_facts = number_facts(resolved, after=after)
     return store.append(new_facts, "sales_fact")

@@ -43,13 +43,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables, checkpoints and stream state.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or the one set on
-    the SparkContext).  Without one, the SQL warehouse folder is used, which is also
-    visible to every executor on a configured cluster.
+    the SparkContext).  A local session without one uses the SQL warehouse folder; on a
+    cluster that folder may be local to the driver, so the shared one has to be named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -26,11 +26,13 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 #: Writing: a null is an empty unquoted field and empty text is written as "".
-WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+WRITE_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "nullValue": "", "emptyValue": '""'}
 #: Reading: the parser reports an unquoted empty field as this token, which maps to
 #: null, while a quoted "" stays empty text.  (With an empty null token the two
-#: would be indistinguishable.)
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000<null>\u0000", "emptyValue": ""}
+#: would be indistinguishable.)  The line separator is the one written, as the reader would
+#: otherwise take it from the first line break it meets, which may be part of a quoted text.
+#: A damaged file fails the load, to be repaired and loaded again, rather than turn to nulls.
+READ_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "mode": "FAILFAST", "nullValue": "\u0000<null>\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append", header: bool = False) -> None:

@@ -65,12 +65,11 @@ def _normal_path_col(path: Column) -> Column:
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> tuple[str, ...]:
-    """The data files behind the given source tables, listed on the driver (no job runs).
+    """Path, size and modification time of each data file behind the given source tables.
 
-    Source files are treated as immutable (new data arrives as new files), so the
-    file list identifies the input a derived table was built from.
+    They identify the input that a derived table was built from, also where a file is
+    rewritten in place.  Only the files' metadata is read.
     """
-    files: list[str] = []
-    for name in tables:
-        files += sorted(spark.read.parquet(table_path(source_dir, name)).inputFiles())
-    return tuple(files)
+    files = [file for name in tables for file in spark.read.parquet(table_path(source_dir, name)).inputFiles()]
+    listing = spark.read.format("binaryFile").load(files).select("path", "length", F.unix_micros("modificationTime"))
+    return tuple(sorted(" ".join(map(str, row)) for row in listing.collect()))

@@ -15,6 +15,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,10 @@ class TableStore:
             return self._known[name]
         try:
             markers = self.spark.read.text(f"{self.root}/{name}/commit-snap-*").inputFiles()
-        except Exception:  # no marker matches yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no marker matches yet
         snapshots = {m.rstrip("/").rsplit("/", 2)[-2].removeprefix("commit-") for m in markers}
         if not snapshots:
             return None

@@ -11,6 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.sources.csv import READ_OPTIONS, WRITE_OPTIONS
 
+#: Files are loaded however old they are; by default a stream skips, without a word, those
+#: dated more than a week before the newest one that it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,17 +23,12 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     ``max_files_per_trigger`` bounds a micro-batch so a large backlog is worked off
     in steps instead of one huge batch.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
 
 
-def stream_lines(spark: SparkSession, path: str, fmt: str = "text", **options: str) -> DataFrame:
-    """An unbounded stream of text lines as a ``value`` column (file source by default)."""
-    return spark.readStream.format(fmt).options(**options).load(path)
-
-
 def stream_new_files(spark: SparkSession, folder: str, schema: T.StructType,
                      suffix: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
     """Each new file directly in ``folder`` whose name matches ``suffix``, read by position.
@@ -37,7 +36,7 @@ def stream_new_files(spark: SparkSession, folder: str, schema: T.StructType,
     Other files and subfolders are ignored.  Files already present when the query
     first starts are part of its first batches (the backlog is loaded).
     """
-    reader = spark.readStream.options(**READ_OPTIONS).schema(schema)
+    reader = spark.readStream.options(**READ_OPTIONS, **ANY_AGE).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(f"{folder.rstrip('/')}/{suffix}")

@@ -12,7 +12,7 @@ from tidemark.operators.readings import (POND_READING_COLUMNS, POND_READING_SCHE
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
-from tidemark.streaming.core import (csv_sink, parquet_sink, run_available, state_partitions,
+from tidemark.streaming.core import (ANY_AGE, csv_sink, parquet_sink, run_available, state_partitions,
                                      stream_table)
 from tidemark.streaming.page_events import exact_glob, load_csv_folder
 
@@ -35,7 +35,7 @@ def stream_device_files(spark: SparkSession, folder: str,
     fields are read as text by position and typed like device lines are.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in POND_READING_SCHEMA])
-    reader = (spark.readStream.schema(text_schema).option("header", "true")
+    reader = (spark.readStream.schema(text_schema).options(**ANY_AGE).option("header", "true")
               .option("pathGlobFilter", "*.csv").option("mode", "PERMISSIVE"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
