@@ -52,7 +52,8 @@ def unpack(body: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(body).read_next_batch()
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _blocks(batches: Iterable[pa.RecordBatch], column: str,
+            block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.RecordBatch]]:
     task, made = TaskContext.get().partitionId(), 0
     held: list[pa.RecordBatch] = []
     size = 0
@@ -66,10 +67,10 @@ def _blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[in
         return number.intdigest() >> 1, batch
 
     for batch in batches:
-        for part in slices(batch, column, BLOCK_BYTES // 8) if batch.num_rows else ():
+        for part in slices(batch, column, block_bytes // 8) if batch.num_rows else ():
             held.append(part)
             size += part[column].nbytes
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield block()
                 held, size, made = [], 0, made + 1
     if held:
@@ -91,12 +92,15 @@ def buckets_of(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def questions(docs: DataFrame, column: str, ask: Ask) -> DataFrame:
-    """Ask about each block of ``docs``: ``ask(block, buckets)`` yields buckets and messages."""
+def questions(docs: DataFrame, column: str, ask: Ask, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Ask about each block of ``docs``: ``ask(block, buckets)`` yields buckets and messages.
+
+    Smaller blocks take less memory and more messages; ``meet`` needs the same size.
+    """
     buckets = buckets_of(docs)
 
     def asked(batches):
-        for number, block in _blocks(batches, column):
+        for number, block in _blocks(batches, column, block_bytes):
             for bucket, body in ask(block, buckets):
                 yield _one(_QUESTION, number, bucket, body)
 
@@ -115,13 +119,13 @@ def answers(asked: DataFrame, answer: Answer) -> DataFrame:
 
 
 def meet(docs: DataFrame, column: str, replies: DataFrame, finish: Callable,
-         schema: T.StructType | str) -> DataFrame:
+         schema: T.StructType | str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Bring the blocks of ``docs`` and their answers together.
 
     ``finish(block, answers)`` yields record batches that match ``schema``.  Every block must
     have got at least one answer.
     """
-    return _meet(docs, column, replies, lambda _, block, got: finish(block, got), schema)
+    return _meet(docs, column, replies, lambda _, block, got: finish(block, got), schema, block_bytes)
 
 
 def ask_again(docs: DataFrame, column: str, replies: DataFrame, ask: Callable) -> DataFrame:
@@ -135,9 +139,9 @@ def ask_again(docs: DataFrame, column: str, replies: DataFrame, ask: Callable) -
     return _meet(docs, column, replies, asked, "block long, bucket int, body binary")
 
 
-def _meet(docs, column, replies, finish, schema):
+def _meet(docs, column, replies, finish, schema, block_bytes=BLOCK_BYTES):
     def keep(batches):
-        for number, block in _blocks(batches, column):
+        for number, block in _blocks(batches, column, block_bytes):
             yield _one(_MESSAGE, number, _DOCS, pack(block))
 
     def results(batches):

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tidemark.llm.blocks import answers, buckets_of, meet, pack, questions, unpack
 from tidemark.llm.texts import slices, string_hashes
 
+_BLOCK_BYTES = 16 << 20  # of text that asks for its words together
 _PART_BYTES = 2 << 20  # of text whose words are Python objects at a time
 _BLANK_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
@@ -145,7 +146,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(coded, pa.binary())],
                                              names=[*part.schema.names, to])
 
-    return meet(docs, text, answers(questions(docs, text, ask), answer), finish, schema)
+    return meet(docs, text, answers(questions(docs, text, ask, _BLOCK_BYTES), answer), finish, schema, _BLOCK_BYTES)
 
 
 def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
