@@ -99,8 +99,11 @@ def word_hashes(words: Words) -> np.ndarray:
 
 def string_hashes(column: pa.Array) -> np.ndarray:
     """A 64-bit hash of each row's bytes."""
-    data, offsets = text_bytes(column)
-    return range_hashes(data, offsets[:-1], offsets[1:])
+    hashes = [np.zeros(0, np.uint64)]
+    for part in slices(pa.RecordBatch.from_arrays([column], names=["text"]), "text", 1 << 19):
+        data, offsets = text_bytes(part["text"])
+        hashes.append(range_hashes(data, offsets[:-1], offsets[1:]))
+    return np.concatenate(hashes)
 
 
 def window_starts(words: Words, size: int) -> np.ndarray:
