@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
@@ -71,19 +72,17 @@ def test_complete_mode_counts_late_rows_and_equals_batch(spark, scratch):
     assert rows[(T0 + dt.timedelta(seconds=120), 1)] == 41.0
 
 
-def test_append_mode_stream_matches_watermark_replay(spark, scratch):
-    landing = f"{scratch}/landing"
-    _land_ponds(spark, landing)
-    streamed = ps.window_averages_append(spark, landing, f"{scratch}/out", f"{scratch}/ck",
-                                         max_files_per_trigger=1)
-    lines = spark.read.parquet(landing)
-    from tidemark.operators.readings import parse_pond_lines
-
-    replay = wm.append_mode_window_averages(parse_pond_lines(lines, keep=("batch_no",)),
-                                            "batch_no")
-    assert _avg_by_window(streamed) == _avg_by_window(replay)
-    assert {(r[0], r[1]): r[2] for r in _avg_by_window(replay)} == {
-        (T0, 1): 21.0, (T0, 2): None, (T0 + dt.timedelta(seconds=30), 1): 30.0}
+@pytest.mark.parametrize("stops", [(4,), (1, 3, 4)])
+def test_append_mode_emits_each_closed_window_once(spark, scratch, stops):
+    _land_ponds(spark, f"{scratch}/all")
+    marks = ps.arrival_watermarks(spark.read.parquet(f"{scratch}/all")).cache()
+    for start, stop in zip((0, *stops), stops):
+        for i in range(start, stop):
+            _land(spark, f"{scratch}/landing", _pond_rows(i, LATE_BATCHES[i], 100 * i + 1), ps.DEVICE_LINE_SCHEMA, i)
+        got = ps.window_averages_append(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck",
+                                        watermarks=marks)
+    assert _avg_by_window(got) == [
+        (T0, 1, 21.0), (T0, 2, None), (T0 + dt.timedelta(seconds=30), 1, 30.0)]
 
 
 def test_late_rows_are_those_behind_the_watermark(spark):

@@ -86,15 +86,6 @@ def flatten_window(df: DataFrame, col: str = "window") -> DataFrame:
     return df.select(F.col(f"{col}.start").alias("start"), F.col(f"{col}.end").alias("end"), *rest)
 
 
-def window_averages(readings: DataFrame, keys: Sequence[str] = ("pond_id",),
-                    size: str = "30 seconds", time_col: str = "created_at",
-                    measures: Sequence[str] = WATER_MEASURES) -> DataFrame:
-    """Averages of the measures per tumbling window and key (readings with a time only)."""
-    timed = readings.where(F.col(time_col).isNotNull())
-    out = grouped_avg(timed, [time_window(time_col, size).alias("window"), *keys], measures)
-    return flatten_window(out)
-
-
 def page_per_key(df: DataFrame, key: str, order_by: str, offset: int = 0,
                  limit: int = 5) -> DataFrame:
     """Rows ``offset+1`` to ``offset+limit`` of each key in ``order_by`` order.

@@ -1,25 +1,17 @@
-"""Event-time watermark semantics over a table of arrivals, computed in one batch job.
+"""Event-time watermarks of a feed that arrives in numbered batches.
 
-A stream that arrives in numbered batches has, during batch b, the watermark
-``max(event time over batches before b) - delay`` (none before the first batch).
-A reading whose event time is below the watermark in force is late: a bounded-state
-aggregation drops it, and a window is final once its end is at or below the last
-watermark.  Given the arrival batch of every row, these rules can be evaluated
-exactly with a per-batch aggregate (one row per batch), a running maximum over that
-small table, and a broadcast join back, which replays the stream without running
-one micro-batch per arrival batch.
+During batch b the watermark is ``max(event time over batches before b) - delay``
+(none before the first batch).  A reading whose event time is below the watermark in
+force is late, and a bounded-state aggregation drops it.  The watermarks of all batches
+form a small table, one row per batch, which batch jobs and streams join to their rows;
+Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.readings import WATER_MEASURES, flatten_window, grouped_avg, time_window
-
 
 def _seconds(delay: str) -> int:
     value, unit = delay.split()
@@ -27,70 +19,30 @@ def _seconds(delay: str) -> int:
     return int(value) * scale[unit]
 
 
-def batch_maxima(df: DataFrame, batch_col: str, time_col: str) -> DataFrame:
-    """The latest event time of each arrival batch (one row per batch)."""
-    return df.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
-
-
 def watermark_per_batch(df: DataFrame, batch_col: str, time_col: str,
-                        delay: str = "15 seconds",
-                        per_batch: DataFrame | None = None) -> DataFrame:
+                        delay: str = "15 seconds") -> DataFrame:
     """One row per arrival batch with the watermark in force while it was processed.
 
-    The table has one row per batch, so the running maximum over it (a window with
-    no partition key) stays small however many readings each batch holds.
-    ``per_batch`` may pass in already computed ``batch_maxima``.
+    The running maximum (a window with no partition key) runs over one row per batch,
+    however many readings each batch holds.
     """
-    if per_batch is None:
-        per_batch = batch_maxima(df, batch_col, time_col)
+    latest = df.groupBy(batch_col).agg(F.max(time_col).alias("_latest"))
     before = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
+    return latest.select(
         batch_col,
-        (F.max("_batch_max").over(before) - F.make_interval(secs=F.lit(_seconds(delay))))
-        .alias("watermark"))
-
-
-def with_watermark_in_force(df: DataFrame, batch_col: str, time_col: str,
-                            delay: str = "15 seconds",
-                            per_batch: DataFrame | None = None) -> DataFrame:
-    """Add the ``watermark`` column of each row's arrival batch."""
-    marks = watermark_per_batch(df, batch_col, time_col, delay, per_batch)
-    return df.join(F.broadcast(marks), batch_col, "left")
+        (F.max("_latest").over(before) - F.make_interval(secs=F.lit(_seconds(delay)))).alias("watermark"))
 
 
-def final_watermark(df: DataFrame, time_col: str, delay: str = "15 seconds") -> DataFrame:
-    """The watermark after the last batch: max event time minus the delay (one row)."""
-    return df.agg((F.max(time_col) - F.make_interval(secs=F.lit(_seconds(delay))))
-                  .alias("final_watermark"))
+def on_time_rows(df: DataFrame, watermarks: DataFrame, batch_col: str, time_col: str) -> DataFrame:
+    """Rows that are not behind the watermark of their batch; ``df`` may be a stream."""
+    marked = df.join(watermarks, batch_col, "left")
+    kept = F.col("watermark").isNull() | (F.col(time_col) >= F.col("watermark"))
+    return marked.where(F.col(time_col).isNotNull() & kept).drop("watermark")
 
 
 def late_rows(df: DataFrame, batch_col: str, time_col: str,
               delay: str = "15 seconds") -> DataFrame:
     """Rows whose event time is below the watermark in force during their batch."""
-    marked = with_watermark_in_force(df.where(F.col(time_col).isNotNull()), batch_col,
-                                     time_col, delay)
-    return marked.where(F.col(time_col) < F.col("watermark"))
-
-
-def append_mode_window_averages(df: DataFrame, batch_col: str, time_col: str = "created_at",
-                                keys: Sequence[str] = ("pond_id",), size: str = "30 seconds",
-                                delay: str = "15 seconds",
-                                measures: Sequence[str] = WATER_MEASURES) -> DataFrame:
-    """Window averages as an append-mode stream emits them by the end of the input.
-
-    Late rows are dropped; only windows whose end is at or below the final
-    watermark are emitted, each once.
-    """
     timed = df.where(F.col(time_col).isNotNull())
-    # one row per batch, kept in memory: it yields both the per-batch watermarks and
-    # the final one without another pass over the readings
-    per_batch = batch_maxima(timed, batch_col, time_col).cache()
-    marked = with_watermark_in_force(timed, batch_col, time_col, delay, per_batch)
-    on_time = marked.where(F.col("watermark").isNull() | (F.col(time_col) >= F.col("watermark")))
-    out = flatten_window(grouped_avg(on_time, [time_window(time_col, size).alias("window"), *keys],
-                                     measures))
-    last = per_batch.agg(F.max("_batch_max")).first()[0]
-    if last is None:
-        return out.where(F.lit(False))
-    cutoff = last - dt.timedelta(seconds=_seconds(delay))
-    return out.where(F.col("end") <= F.lit(cutoff))
+    marked = timed.join(watermark_per_batch(timed, batch_col, time_col, delay), batch_col)
+    return marked.where(F.col(time_col) < F.col("watermark"))

@@ -48,17 +48,6 @@ def pond_sliding_window_averages(spark: SparkSession, source_dir: str) -> DataFr
     return rd.flatten_window(out)
 
 
-def pond_window_averages_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The final complete-mode result of the 30-second averages, computed as a batch."""
-    return rd.window_averages(parse_pond_line(spark, source_dir), size=WINDOW)
-
-
-def pond_window_averages_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """30-second averages as an append-mode stream with a 15-second watermark emits them."""
-    return wm.append_mode_window_averages(_readings_with_batch(spark, source_dir), "batch_no",
-                                          size=WINDOW, delay=DELAY)
-
-
 def pond_late_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings that arrived behind the watermark, with how far behind (seconds)."""
     late = wm.late_rows(_readings_with_batch(spark, source_dir), "batch_no", "created_at", DELAY)

@@ -40,16 +40,16 @@ def _open_version(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dimension builders
 
-def cruise_dimension(cruises: DataFrame, ships: DataFrame) -> DataFrame:
+def cruise_dimension(cruises: DataFrame, ships: DataFrame, after: int = 0) -> DataFrame:
     """Accepted cruises with their ship's capacity and stars; one open version each."""
     rows = cruises.join(ships.select("ship_id", "ship_capacity", "ship_stars"), "ship_id")
-    keyed = surrogate_keys(_open_version(rows), "cruise_dim_id", ["cruise_id"])
+    keyed = surrogate_keys(_open_version(rows), "cruise_dim_id", ["cruise_id"], after=after)
     return keyed.select("cruise_dim_id", "cruise_id", "date_from", "date_to", *CRUISE_ATTRS)
 
 
-def passenger_dimension(passengers: DataFrame) -> DataFrame:
+def passenger_dimension(passengers: DataFrame, after: int = 0) -> DataFrame:
     """Accepted passengers, values exactly as accepted; one open version each."""
-    keyed = surrogate_keys(_open_version(passengers), "passenger_dim_id", ["passenger_id"])
+    keyed = surrogate_keys(_open_version(passengers), "passenger_dim_id", ["passenger_id"], after=after)
     return keyed.select("passenger_dim_id", "passenger_id", "date_from", "date_to",
                         *PASSENGER_ATTRS)
 
@@ -103,12 +103,23 @@ def fact_rows(tickets: DataFrame, calendar: DataFrame, cruise_dim: DataFrame,
         F.when(F.col("passenger_dim_id").isNull(), F.lit("no_valid_version:passenger")),
         F.when(F.col("ticket_dim_id").isNull(), F.lit("no_valid_version:ticket")),
         F.when(F.col("date_dim_id").isNull(), F.lit("no_valid_version:date"))))
-    t = t.withColumn("reasons", reason)
+    # stored once, so that writing both outputs does not join twice
+    spark = tickets.sparkSession
+    t = materialize(spark, t.withColumn("reasons", reason), new_run_dir(spark, "sale_versions"))
     resolved = t.where(F.size("reasons") == 0).drop("reasons", "cruise_id", "passenger_id")
     unresolved = t.where(F.size("reasons") > 0).select("ticket_id", "sales_date", "reasons")
     return resolved, unresolved
 
 
+def missing_references(tickets: DataFrame) -> DataFrame:
+    """Tickets that name no cruise or no passenger, with the reasons."""
+    return tickets.where(F.col("cruise_id").isNull() | F.col("passenger_id").isNull()).select(
+        "ticket_id", F.col("created_at").alias("sales_date"),
+        F.array_compact(F.array(
+            F.when(F.col("cruise_id").isNull(), F.lit("not_null:cruise_id")),
+            F.when(F.col("passenger_id").isNull(), F.lit("not_null:passenger_id")))).alias("reasons"))
+
+
 def number_facts(resolved: DataFrame, after: int = 0) -> DataFrame:
     keyed = surrogate_keys(resolved, "fact_id", ["ticket_id"], after=after)
     return keyed.select(F.col("fact_id").cast("bigint"), "ticket_id", "sales_date",
@@ -159,13 +170,7 @@ class SalesStar:
         calendar, cruise_dim = done["date_dim"], done["cruise_dim"]
         passenger_dim, ticket_dim = done["passenger_dim"], done["ticket_dim"]
         resolved, unresolved = fact_rows(ticket_dim, calendar, cruise_dim, passenger_dim, None)
-        missing_refs = tickets.where(F.col("cruise_id").isNull() | F.col("passenger_id").isNull()) \
-            .select("ticket_id", F.col("created_at").alias("sales_date"),
-                    F.array_compact(F.array(
-                        F.when(F.col("cruise_id").isNull(), F.lit("not_null:cruise_id")),
-                        F.when(F.col("passenger_id").isNull(), F.lit("not_null:passenger_id"))))
-                    .alias("reasons"))
-        store.write(missing_refs.unionByName(unresolved), "fact_rejected")
+        store.write(missing_references(tickets).unionByName(unresolved), "fact_rejected")
         return store.write(number_facts(resolved), "sales_fact")
 
     def table(self, name: str) -> DataFrame:
@@ -402,40 +407,54 @@ def passenger_dimension_as_of(spark: SparkSession, source_dir: str,
 
 # ---------------------------------------------------------------- incremental fact
 
+def _largest(table: DataFrame, key: str) -> int:
+    return int(table.agg(F.max(key)).first()[0] or 0)
+
+
+def _add_new_keys(store: TableStore, name: str, key: str, rows: DataFrame, build) -> DataFrame:
+    """Append versions for the rows whose ``key`` dimension ``name`` lacks; returns all of it."""
+    dim = store.read(name)
+    unknown = rows.join(dim.select(key), key, "left_anti")
+    return store.append(build(unknown, after=_largest(dim, f"{name}_id")), name)
+
+
+def _extend_calendar(store: TableStore, tickets: DataFrame) -> DataFrame:
+    """Append the days by which the tickets' sale dates exceed the calendar at either end."""
+    calendar = store.read("date_dim")
+    first, last, first_key = calendar.agg(
+        F.min("sales_date"), F.max("sales_date"), F.min("date_dim_id")).first()
+    earliest, latest = tickets.agg(F.min("created_at"), F.max("created_at")).first()
+    if earliest is None or (first <= earliest and latest <= last):
+        return calendar
+    days = date_dimension(store.spark, min(first, earliest), max(last, latest),
+                          day_one=first - dt.timedelta(days=first_key - 1))
+    return store.append(days.where(~F.col("sales_date").between(first, last)), "date_dim")
+
+
 def incremental_fact_load(star: SalesStar, tickets: DataFrame) -> DataFrame:
     """Append fact rows for accepted tickets not yet in the fact; returns the whole fact.
 
-    New tickets get ticket-dimension versions and fact ids after the largest
-    existing ones, in ticket_id order; the calendar is extended forward so existing
-    day keys stay valid.  A repeated run finds nothing new and appends nothing, and a run
-    after one that stopped halfway goes on with the versions that are already stored.
+    Cruises, passengers and tickets that their dimensions lack are added first, and the
+    calendar grows to cover all sale dates; stored keys never change.  New fact ids follow
+    the largest existing one in ticket_id order.  Each step only adds what is missing, so a
+    repeated run appends nothing and a run after one that stopped halfway completes it.
     Tickets that cannot be resolved are kept with their reasons in ``fact_unresolved`` and
     tried again by the next run.
     """
-    spark, store = star.spark, star.store
+    store, booking = star.store, star.booking
+    ships = booking.accepted("ship")
+    cruise_dim = _add_new_keys(store, "cruise_dim", "cruise_id", booking.accepted("cruise"),
+                               lambda rows, after: cruise_dimension(rows, ships, after))
+    passenger_dim = _add_new_keys(store, "passenger_dim", "passenger_id", booking.accepted("passenger"),
+                                  passenger_dimension)
+    ticket_dim = _add_new_keys(store, "ticket_dim", "ticket_id", tickets, ticket_dimension)
+    calendar = _extend_calendar(store, tickets)
     fact = store.read("sales_fact")
-    ticket_dim = store.read("ticket_dim")
-    loaded = ticket_dim.join(fact.select("ticket_dim_id"), "ticket_dim_id", "left_semi").select("ticket_id")
-    waiting = tickets.select("ticket_id").join(loaded, "ticket_id", "left_anti").distinct()
-    first_versions = ticket_dim.groupBy("ticket_id").agg(F.min("ticket_dim_id").alias("ticket_dim_id"))
-    stored = ticket_dim.join(first_versions.join(waiting, "ticket_id"), ["ticket_id", "ticket_dim_id"], "left_semi")
-    new_tickets = tickets.join(ticket_dim.select("ticket_id"), "ticket_id", "left_anti")
-    last_key = int(ticket_dim.agg(F.max("ticket_dim_id")).first()[0] or 0)
-    new_dim = materialize(spark, ticket_dimension(new_tickets, after=last_key),
-                          new_run_dir(spark, "new_ticket_versions"))
-    store.append(new_dim, "ticket_dim")
-    calendar = store.read("date_dim")
-    first_day, last_day = calendar.agg(F.min("sales_date"), F.max("sales_date")).first()
-    new_last = tickets.agg(F.max("created_at")).first()[0]
-    if new_last is not None and new_last > last_day:
-        extension = date_dimension(spark, first_day, new_last).where(F.col("sales_date") > F.lit(last_day))
-        calendar = store.append(extension, "date_dim")
-    resolved, unresolved = fact_rows(new_dim.unionByName(stored), calendar, store.read("cruise_dim"),
-                                     store.read("passenger_dim"), None)
-    store.write(unresolved, "fact_unresolved")
-    after = int(fact.agg(F.max("fact_id")).first()[0] or 0)
-    new_facts = number_facts(resolved, after=after)
-    return store.append(new_facts, "sales_fact")
+    waiting = tickets.join(fact.select("ticket_id"), "ticket_id", "left_anti")
+    complete = waiting.where(F.col("cruise_id").isNotNull() & F.col("passenger_id").isNotNull())
+    resolved, unresolved = fact_rows(complete, calendar, cruise_dim, passenger_dim, ticket_dim)
+    store.write(missing_references(waiting).unionByName(unresolved), "fact_unresolved")
+    return store.append(number_facts(resolved, after=_largest(fact, "fact_id")), "sales_fact")
 
 
 # ---------------------------------------------------------------- building blocks on raw tables

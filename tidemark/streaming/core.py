@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,13 +57,6 @@ def parquet_sink(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
             .option("path", path).option("checkpointLocation", checkpoint))
 
 
-def snapshot_sink(df: DataFrame, checkpoint: str,
-                  handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand the whole aggregate to ``handle`` on every trigger (complete output mode)."""
-    return (df.writeStream.outputMode("complete").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint))
-
-
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Run a query until everything its source holds now is processed, then stop."""
     query = writer.trigger(availableNow=True).start()

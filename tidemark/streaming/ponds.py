@@ -9,9 +9,11 @@ from pyspark.sql import types as T
 from tidemark.operators.readings import (POND_READING_COLUMNS, POND_READING_SCHEMA,
                                          WATER_MEASURES, flatten_window, grouped_avg,
                                          parse_pond_lines, time_window, typed_field)
+from tidemark.operators.watermark import on_time_rows, watermark_per_batch
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
+from tidemark.sources.store import materialize
 from tidemark.streaming.core import (ANY_AGE, csv_sink, parquet_sink, run_available, state_partitions,
                                      stream_table)
 from tidemark.streaming.page_events import exact_glob, load_csv_folder
@@ -45,11 +47,11 @@ def stream_device_files(spark: SparkSession, folder: str,
 
 
 def reading_stream(spark: SparkSession, landing: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings from landed device lines; each file's header line is skipped."""
     lines = stream_table(spark, landing, DEVICE_LINE_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
-    return parse_pond_lines(lines, keep=())
+    return parse_pond_lines(lines, keep=keep)
 
 
 def event_watermark(df: DataFrame, col: str = "created_at", delay: str = "15 seconds") -> DataFrame:
@@ -125,14 +127,29 @@ def window_averages_complete(spark: SparkSession, landing: str, out: str, checkp
     return latest_snapshot(spark, out)
 
 
+def arrival_watermarks(lines: DataFrame, delay: str = "15 seconds") -> DataFrame:
+    """The watermark in force during each arrival batch of landed device lines."""
+    return watermark_per_batch(parse_pond_lines(lines, keep=("batch_no",)), "batch_no", "created_at", delay)
+
+
 def window_averages_append(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
-                           partitions: int | None = None) -> DataFrame:
-    """Run the append-mode averages: each window is written once, after the watermark."""
-    averages = stream_window_avg(reading_stream(spark, landing, max_files_per_trigger))
+                           partitions: int | None = None,
+                           watermarks: DataFrame | None = None) -> DataFrame:
+    """Run the append-mode averages: each window is written once, after the watermark.
+
+    Spark drops late readings by the watermark of the micro-batch before.  With
+    ``watermarks`` (see ``arrival_watermarks``) readings behind the watermark of their own
+    arrival batch are dropped, so the result does not depend on how many arrival batches
+    a micro-batch takes.
+    """
+    readings = reading_stream(spark, landing, max_files_per_trigger, keep=("batch_no",))
+    if watermarks is not None:
+        readings = on_time_rows(readings, watermarks, "batch_no", "created_at")
+    averages = stream_window_avg(readings)
     with state_partitions(spark, partitions):
         run_available(parquet_sink(averages, out, checkpoint))
-    return spark.read.parquet(out)
+    return spark.read.schema(averages.schema).parquet(out)
 
 
 def fan_out(spark: SparkSession, landing: str, run: str,
@@ -178,6 +195,15 @@ def pond_window_averages(spark: SparkSession, source_dir: str) -> DataFrame:
                                     f"{run}/checkpoint", partitions=core_count(spark))
 
 
+def pond_window_averages_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the device-line table through the append-mode averages with a 15-second watermark."""
+    run = new_run_dir(spark, "pond_final_averages")
+    marks = arrival_watermarks(spark.read.parquet(table_path(source_dir, "pond_lines")))
+    return window_averages_append(spark, _landing(source_dir), f"{run}/averages", f"{run}/checkpoint",
+                                  partitions=core_count(spark),
+                                  watermarks=materialize(spark, marks, f"{run}/watermarks"))
+
+
 def pond_stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run archive and averages from one parsed stream; return the averages."""
     _, averages = fan_out(spark, _landing(source_dir), new_run_dir(spark, "pond_fan_out"),
