@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from tidemark.functions.json import is_json_object
 from tidemark.functions.parse import lenient_float, lenient_int, local_timestamp
+from tidemark.operators.profiling import value_ranges
 from tidemark.sources.csv import csv_scan_positional, write_csv
-from tidemark.sources.parquet import input_fingerprint
+from tidemark.sources.parquet import POSITION, input_fingerprint, read_table
 from tidemark.sources.store import TableStore
 from tidemark.streaming.core import parquet_sink, run_available, stream_new_files
 
@@ -64,6 +65,13 @@ def test_sensor_times_are_utc_in_any_session(spark):
     assert row[0] == 1775001600
 
 
+def test_large_numbers_keep_their_digits(spark):
+    table = spark.createDataFrame([(124278841.61,), (2.5,), (1e300,), (None,)], "price double")
+    small = table.where("price < 1e9 or price is null")
+    assert [tuple(r) for r in value_ranges(small).collect()] == [("price", "2.5", "124278841.61")]
+    assert value_ranges(table).first().max_value == "1.0E300"
+
+
 def test_rewritten_file_changes_the_fingerprint(spark, scratch):
     seen = set()
     for rows in (5, 6):
@@ -72,6 +80,15 @@ def test_rewritten_file_changes_the_fingerprint(spark, scratch):
     assert len(seen) == 2
 
 
+def test_positions_follow_files_in_path_order(spark, scratch):
+    os.makedirs(f"{scratch}/t.parquet")
+    for name, first in (("b", 3), ("a", 0), ("c", 6)):
+        spark.range(first, first + 3).toPandas().to_parquet(f"{scratch}/t.parquet/{name}.parquet")
+    rows = read_table(spark, scratch, "t", with_position=True).orderBy(POSITION)
+    assert [r.id for r in rows.collect()] == list(range(9))
+    assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_failed_listing_does_not_empty_a_table(spark, scratch):
     store = TableStore(spark, scratch)
     assert store.current_snapshot("t") is None

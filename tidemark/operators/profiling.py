@@ -21,13 +21,19 @@ from tidemark.functions.parse import percent_text
 MAX_DISTINCT = 20
 
 
-def as_text(df: DataFrame, col: str) -> Column:
-    """A value's text form: dates as yyyy-MM-dd, numbers and text as Spark renders them."""
-    dtype = df.schema[col].dataType
-    c = F.col(col)
+def _text(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
-    return c.cast("string")
+        return F.date_format(value, "yyyy-MM-dd")
+    text = value.cast("string")
+    if isinstance(dtype, T.FractionalType) and not isinstance(dtype, T.DecimalType):
+        plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+        return F.when(text.contains("E") & (plain.try_cast(dtype) == value), plain).otherwise(text)
+    return text
+
+
+def as_text(df: DataFrame, col: str) -> Column:
+    """A value's text form: dates as yyyy-MM-dd, numbers without an exponent where their digits fit."""
+    return _text(F.col(col), df.schema[col].dataType)
 
 
 def value_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -72,10 +78,8 @@ def value_ranges(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType
         lo, hi = F.col(f"_r{i}.lo"), F.col(f"_r{i}.hi")
-        if isinstance(dtype, T.DateType):
-            lo, hi = F.date_format(lo, "yyyy-MM-dd"), F.date_format(hi, "yyyy-MM-dd")
-        text.append(F.struct(F.lit(c).alias("column_name"), lo.cast("string").alias("min_value"),
-                             hi.cast("string").alias("max_value")))
+        text.append(F.struct(F.lit(c).alias("column_name"), _text(lo, dtype).alias("min_value"),
+                             _text(hi, dtype).alias("max_value")))
     return agg.select(F.explode(F.array(*text)).alias("_r")).select("_r.*")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,6 @@ from pyspark.sql import functions as F
 #: file ordinal (files in path order) * 2^40 + row index inside the file.
 POSITION = "_stored_pos"
 _ROW_BITS = 40
-#: Up to this many files are numbered by a literal map in the plan; beyond it a
-#: broadcast join with the (file, ordinal) list is used.
-_MAP_LIMIT = 1024
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -37,20 +35,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     if not with_position:
         return df.select(*cols)
     files = sorted(_normal_path(f) for f in df.inputFiles())
-    row = F.col("_metadata.row_index")
-    if len(files) <= 1:
-        return df.select(*cols, row.alias(POSITION))
-    path = F.col("_metadata.file_path")
-    if len(files) <= _MAP_LIMIT:
-        ordinals = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
-        file = _normal_path_col(path)
-        ordinal = F.coalesce(F.try_element_at(ordinals, file),
-                             F.raise_error(F.concat(F.lit("file not in listing: "), file)))
-        return df.select(*cols, (F.shiftleft(ordinal.cast("long"), _ROW_BITS) + row).alias(POSITION))
-    ranks = spark.createDataFrame(list(enumerate(files)), "_ordinal long, _file string")
-    with_file = df.select(*cols, _normal_path_col(path).alias("_file"), row.alias("_row"))
-    return (with_file.join(F.broadcast(ranks), "_file")
-            .select(*cols, (F.shiftleft("_ordinal", _ROW_BITS) + F.col("_row")).alias(POSITION)))
+    # an Arrow table has a known size, by which Spark decides whether to broadcast it
+    ranks = spark.createDataFrame(pa.table({"_file": pa.array(files, pa.string()),
+                                            "_ordinal": pa.array(range(len(files)), pa.int64())}))
+    numbered = df.select(*cols, _normal_path_col(F.col("_metadata.file_path")).alias("_file"),
+                         F.col("_metadata.row_index").alias("_row")).join(ranks, "_file", "left")
+    ordinal = F.coalesce("_ordinal", F.raise_error(F.concat(F.lit("file not in listing: "), "_file")))
+    return numbered.select(*df.select(*cols).columns,
+                           (F.shiftleft(ordinal.cast("long"), _ROW_BITS) + F.col("_row")).alias(POSITION))
 
 
 def _normal_path(path: str) -> str:
