@@ -1,4 +1,4 @@
-"""The operators applied to whole tables of a folder: ``documents``, ``labels`` and ``embeddings``."""
+"""The operators applied to whole tables of a folder: documents, labels, embeddings and benchmark items."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import lines, mixing, neighbours, quality, repeats, simhash, tokens, topk, toxicity
+from tidemark.llm import (lines, mixing, neighbours, pii, quality, ranking, repeats, simhash, tokens, topk, toxicity,
+                          whitening)
 
 
 def tokenizer_file() -> str:
@@ -61,3 +62,18 @@ def repeated_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearest embeddings of every twentieth one."""
     return neighbours.nearest_embeddings(_table(spark, sf_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the directions of largest variance, scaled to unit variance."""
+    return whitening.whitened_embeddings(_table(spark, sf_dir, "embeddings"))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return pii.personal_data_report(_table(spark, sf_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
