@@ -10,15 +10,15 @@ piece in the vocabulary, which holds a fixed number of rows.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.blocks import answers, buckets_of, meet, pack, questions, unpack
@@ -87,19 +87,9 @@ def _distinct_words(block: pa.RecordBatch, text: str, buckets: int) -> Iterator[
             yield i, words[start:end]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """Add ``to``: the token ids of each whole text as little-endian unsigned 32-bit integers.
-
-    ``tokenizer_file`` defines a byte-level BPE tokenizer for the ``tokenizers`` library and is
-    read where this is called; its size does not depend on the data.  Special tokens written
-    in a text get their own id; none are added.  A null or empty text has no ids (empty
-    binary).  Repeated rows stay, other columns pass unchanged; a column already named ``to``
-    is replaced.  ``docs`` must be read from stored files (see ``blocks``).
-    """
+def _encoded(docs: DataFrame, tokenizer_file: str, text: str, finished: Callable, schema: T.StructType | str) -> DataFrame:
+    """Encode each whole text and make rows of ``finished(part, ids)``: some of the documents with their packed ids."""
     definition = _read(tokenizer_file)
-    if to in docs.columns:
-        docs = docs.drop(to)
-    schema = T.StructType([*docs.schema.fields, T.StructField(to, T.BinaryType())])
     word_schema = pa.schema([("bucket", pa.int32()), ("word", pa.string())])
     buckets = buckets_of(docs)
     id_type = pa.uint16() if _tokenizer(definition).get_vocab_size() <= 1 << 16 else pa.uint32()
@@ -143,12 +133,37 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "
             packed = found.values.cast(pa.uint32()).to_numpy().tobytes()
             table = {word: packed[start:end] for word, start, end in zip(own.to_pylist(), ends, ends[1:])}
             coded = [b"".join(map(table.__getitem__, pieces)) for pieces in texts]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(coded, pa.binary())],
-                                             names=[*part.schema.names, to])
+            yield finished(part, coded)
 
     return meet(docs, text, answers(questions(docs, text, ask, _BLOCK_BYTES), answer), finish, schema, _BLOCK_BYTES)
 
 
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids") -> DataFrame:
+    """Add ``to``: the token ids of each whole text as little-endian unsigned 32-bit integers.
+
+    ``tokenizer_file`` defines a byte-level BPE tokenizer for the ``tokenizers`` library and is
+    read where this is called; its size does not depend on the data.  Special tokens written
+    in a text get their own id; none are added.  A null or empty text has no ids (empty
+    binary).  Repeated rows stay, other columns pass unchanged; a column already named ``to``
+    is replaced.  ``docs`` must be read from stored files (see ``blocks``).
+    """
+    if to in docs.columns:
+        docs = docs.drop(to)
+
+    def with_ids(part: pa.RecordBatch, ids: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], names=[*part.schema.names, to])
+
+    return _encoded(docs, tokenizer_file, text, with_ids,
+                    T.StructType([*docs.schema.fields, T.StructField(to, T.BinaryType())]))
+
+
+def _joined(packed: bytes, pieces: pa.Array) -> bytes:
+    """The bytes of a text: the pieces of its packed ids, in order."""
+    row = pieces.take(pa.array(np.frombuffer(packed, "<u4")))
+    _, offsets, data = row.buffers()
+    return data[:int(np.frombuffer(offsets, np.int64)[len(row)])].to_pybytes() if len(row) else b""
+
+
 def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add ``to``: the text of the packed token ids in ``ids``, special tokens included.
 
@@ -166,11 +181,7 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", to: str
             for part in slices(batch, ids, 4 << 20):
                 texts = []
                 for packed in part[ids]:
-                    row = pieces.take(pa.array(np.frombuffer(packed.as_py() or b"", "<u4")))
-                    _, offsets, data = row.buffers()
-                    end = int(np.frombuffer(offsets, np.int64)[len(row)]) if len(row) else 0
-                    text = data[:end].to_pybytes().decode("utf-8", "replace") if end else ""
-                    texts.append(text if packed.is_valid else None)
+                    texts.append(_joined(packed.as_py(), pieces).decode("utf-8", "replace") if packed.is_valid else None)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[*part.schema.names, to])
 
@@ -178,11 +189,19 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", to: str
 
 
 def token_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encode and decode whole documents and return digests of both, to compare stores by."""
-    coded = encode(docs.select("doc_id", "text"), tokenizer_file)
-    back = decode(coded.select("doc_id", "token_ids"), tokenizer_file)
-    return back.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    """Encode and decode whole documents and return digests of both, to compare stores by.
+
+    Each text is decoded where it was encoded, so that neither texts nor ids travel further.
+    """
+    pieces = _pieces(_read(tokenizer_file))
+
+    def digests(part: pa.RecordBatch, coded: list[bytes]) -> pa.RecordBatch:
+        back = [_joined(ids, pieces).decode("utf-8", "replace").encode() for ids in coded]
+        return pa.RecordBatch.from_arrays(
+            [part["doc_id"], pa.array([len(ids) // 4 for ids in coded], pa.int64()),
+             *(pa.array([hashlib.sha256(x).hexdigest() for x in column], pa.string()) for column in (coded, back))],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = docs.select("doc_id", "text")
+    return _encoded(docs, tokenizer_file, "text", digests,
+                    f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string")
