@@ -9,6 +9,7 @@ valid on its sale date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,8 @@ def sales_calendar(spark: SparkSession, tickets: DataFrame) -> DataFrame:
 
 
 def fact_rows(tickets: DataFrame, calendar: DataFrame, cruise_dim: DataFrame,
-              passenger_dim: DataFrame,
-              ticket_dim: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+              passenger_dim: DataFrame, ticket_dim: DataFrame | None,
+              keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Resolve each ticket to the dimension versions valid on its sale date.
 
     Returns (resolved rows without fact_id, tickets lacking a valid version with
@@ -82,13 +83,14 @@ def fact_rows(tickets: DataFrame, calendar: DataFrame, cruise_dim: DataFrame,
     validity range as a residual condition.  When ``ticket_dim`` is None the
     tickets already are ticket-dimension rows (an initial load, one version per
     ticket), so they carry their own key and price and no self-join is needed.
+    ``keep`` names further ticket columns to pass on.
     """
     if ticket_dim is None:
-        t = tickets.select("ticket_id", "cruise_id", "passenger_id",
+        t = tickets.select(*keep, "ticket_id", "cruise_id", "passenger_id",
                            F.col("created_at").alias("sales_date"), "ticket_dim_id",
                            F.col("ticket_price").alias("ticket_revenue"))
     else:
-        t = tickets.select("ticket_id", "cruise_id", "passenger_id",
+        t = tickets.select(*keep, "ticket_id", "cruise_id", "passenger_id",
                            F.col("created_at").alias("sales_date"))
     t = lookup_as_of(t, cruise_dim, "cruise_id", "sales_date", ["cruise_dim_id"])
     t = lookup_as_of(t, passenger_dim, "passenger_id", "sales_date", ["passenger_dim_id"])
