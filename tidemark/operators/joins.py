@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,20 @@ def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame,
     return (pairs.join(left.select(left_key, *left_cols), left_key)
             .join(right.select(right_key, *right_cols), right_key)
             .select(left_key, *left_cols, right_key, *right_cols))
+
+
+def total_before(points: DataFrame, amounts: DataFrame, key: str, at: str, day: str, amount: str,
+                 name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the key's days before the date in column ``at``, 0 when none.
+
+    ``amounts`` holds one row per key and day.  Points and days of a key are walked together in
+    date order with a running sum, so no point is paired with all earlier days.
+    """
+    days = amounts.join(points.select(key).distinct(), key, "left_semi").select(
+        key, F.col(day).alias("_day"), F.lit(1).alias("_order"), F.col(amount).alias("_amount"))
+    walked = points.select(key, F.col(at).alias("_day"), F.lit(0).alias("_order"), F.struct("*").alias("_point")) \
+        .unionByName(days, allowMissingColumns=True)
+    so_far = F.sum("_amount").over(Window.partitionBy(key).orderBy("_day", "_order")
+                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return walked.withColumn("_total", F.coalesce(so_far, F.lit(0))).where(F.col("_point").isNotNull()).select(
+        "_point.*", F.col("_total").alias(name))

@@ -8,12 +8,14 @@ aggregate rather than every sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import total_before
 from tidemark.operators.reports import measure_report
+from tidemark.plans.refresh import apply_cruise_changes
 from tidemark.plans.star import SalesStar, StarHistory, ensure_star
-
+from tidemark.sources.parquet import read_table
 
 
 def _totals() -> dict:
@@ -161,3 +163,53 @@ def revenue_by_country_at_sale(spark: SparkSession, source_dir: str) -> DataFram
     return pre.groupBy("passenger_country").agg(
         F.sum("tickets").alias("tickets"), F.count_distinct("passenger_id").alias("buyers"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+
+
+def cruise_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per change of a cruise: whether its dates or ship changed, and the tickets sold before that day.
+
+    Tickets are counted per cruise and day first, and only of cruises that changed; the counts
+    are then summed up to each change in date order.
+    """
+    star = ensure_star(spark, source_dir)
+    ships = star.booking.accepted("ship")
+    history = apply_cruise_changes(star.table("cruise_dim"), read_table(spark, source_dir, "cruise_update"), ships)
+    w = Window.partitionBy("cruise_id").orderBy(F.col("date_from").asc_nulls_first())
+    moved, before = F.lit(False), {c: F.lag(c).over(w) for c in ("departure_date", "arrival_date", "ship_id")}
+    for column in ("departure_date", "arrival_date"):
+        moved = moved | ~F.col(column).eqNullSafe(before[column])
+    changes = history.select(
+        "cruise_id", F.col("date_from").alias("changed_on"), moved.alias("dates_moved"),
+        (~F.col("ship_id").eqNullSafe(before["ship_id"])).alias("ship_changed"),
+        F.lag("ship_capacity").over(w).alias("capacity_before"), F.col("ship_capacity").alias("capacity_after"),
+        F.row_number().over(w).alias("_version")).where("_version > 1").drop("_version")
+    sold = (star.accepted_tickets().where(F.col("passenger_id").isNotNull() & F.col("cruise_id").isNotNull())
+            .groupBy("cruise_id", "created_at").count())
+    counted = total_before(changes, sold, "cruise_id", "changed_on", "created_at", "count", "tickets_sold")
+    return counted.withColumn("over_capacity", F.col("tickets_sold") > F.col("capacity_after"))
+
+
+def sales_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month, the source's ticket rows and amounts against what became of them.
+
+    Every source row was rejected, accepted without a cruise or passenger to assign it to, or
+    loaded as a fact.  Each group is summed from its own table, the source included, so a row
+    lost or doubled on the way shows as a month whose groups do not add up to the source.
+    """
+    star = ensure_star(spark, source_dir)
+    accepted = star.accepted_tickets()
+    groups = {
+        "source": read_table(spark, source_dir, "ticket", ["created_at", "ticket_price"]),
+        "rejected": star.booking.store.read("ticket_rejected"),
+        "unassigned": accepted.where(F.col("cruise_id").isNull() | F.col("passenger_id").isNull()),
+        "fact": star.table("sales_fact").withColumnsRenamed({"sales_date": "created_at", "ticket_revenue": "ticket_price"}),
+    }
+    amount = {name: f"{name}_{'revenue' if name == 'fact' else 'amount'}" for name in groups}
+    months = None
+    for name, rows in groups.items():
+        part = rows.groupBy(F.trunc("created_at", "month").alias("sales_month")).agg(
+            F.count(F.lit(1)).alias(f"{name}_rows"), F.sum("ticket_price").cast("decimal(22,2)").alias(amount[name]))
+        months = part if months is None else months.unionByName(part, allowMissingColumns=True)
+    return months.groupBy("sales_month").agg(*[
+        F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(column)
+        for name in groups for column, kind in ((f"{name}_rows", "bigint"), (amount[name], "decimal(22,2)"))])
