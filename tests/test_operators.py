@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import lenient_float, lenient_int, local_timestamp
@@ -152,3 +153,46 @@ def test_encoded_json_parses_back_to_the_record(spark):
     sample = [json.loads(r.json) for r in encoded.limit(50).collect()]
     assert all(list(d) == ev.FLAT_EVENT_COLUMNS for d in sample)
     assert any(v is None for d in sample for v in d.values())
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"a":1}', True), (' {"a":{"b":[1]}}\n', True), ("{}", True), ('{"a":null}', True),
+    ('{"a":1}] junk', False), ('{"a":1}} junk', False), ('{"a":1} {"b":2}', False), ('{"a":1},{"b":2}', False),
+    ('{"a":1},7] x', False), ('{"a":NaN}', False), ('{"a":Infinity}', False), ("{'a':1}", False), ('{"a":{"b":1}', False),
+    ("[1]", False), ("1", False), ('"{x"', False), ("null", False), ("", False), (None, False)])
+def test_json_objects_are_whole_texts(spark, text, whole):
+    from tidemark.functions.json import is_json_object
+
+    table = spark.createDataFrame([(text,)], "data string")
+    assert table.select(is_json_object(F.col("data"))).first()[0] is whole
+
+
+def test_deletions_pair_with_creations_by_event_time(spark):
+    """Early arrivals, simultaneous creations and pages created again, made up for the test."""
+    from tidemark.plans.page_events import deletion_lag
+
+    at = lambda s: dt.datetime(2026, 4, 1) + dt.timedelta(seconds=s)
+    events = [(1, "p", "page-delete", 50), (2, "p", "page-create", 10), (3, "p", "page-create", 10),
+              (4, "p", "page-create", 60), (5, "p", "page-delete", 70.5), (6, "p", "page-delete", 65),
+              (7, "q", "page-create", 5), (8, "q", "page-create", 6), (9, "q", "page-delete", 6), (10, "P", "page-delete", 99),
+              (11, "r", "page-create", 9), (12, "r", "page-delete", 8), (13, "r", "other", 10)]
+    table = spark.createDataFrame([(i, "db", t, s, at(x), None) for i, t, s, x in events] + [
+        (14, None, "p", "page-create", at(1), True), (15, "db", "p", "page-create", None, True)],
+        "line_id long, database string, page_title string, stream string, timestamp timestamp, user_is_bot boolean")
+    assert {r.line_id: r.lifetime_seconds for r in deletion_lag(table).collect()} == {
+        2: 40.0, 3: 40.0, 4: 5.0, 7: None, 8: 0.0, 11: None}
+
+
+def test_sequence_gaps_across_blocks(spark):
+    from tidemark.operators.readings import sequence_gaps
+
+    numbers = {1: [3, 4, 5, 9, 10, 40, 41], 2: [-5, -3, 0], 3: [7], 4: [2**31 - 1, 2**31 - 3]}
+    rows = [(k, n, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=n % 1000 + late))
+            for k, own in numbers.items() for n in own for late in (5, 0)] + [(None, 1, None), (1, None, None)]
+    table = spark.createDataFrame(rows, "k int, n int, at timestamp")
+    expected = [(k, a + 1, b - 1, b - a - 1) for k, own in numbers.items()
+                for a, b in zip(sorted(own), sorted(own)[1:]) if b > a + 1]
+    for block in (4, 1 << 16):
+        found = sequence_gaps(table, "k", "n", "at", block).collect()
+        assert sorted(tuple(r)[:4] for r in found) == sorted(expected)
+        assert all(r.last_seen_at.second == (r.first_missing - 1) % 1000 % 60 for r in found)

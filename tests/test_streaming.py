@@ -74,13 +74,10 @@ def test_complete_mode_counts_late_rows_and_equals_batch(spark, scratch):
 
 @pytest.mark.parametrize("stops", [(4,), (1, 3, 4)])
 def test_append_mode_emits_each_closed_window_once(spark, scratch, stops):
-    _land_ponds(spark, f"{scratch}/all")
-    marks = ps.arrival_watermarks(spark.read.parquet(f"{scratch}/all")).cache()
     for start, stop in zip((0, *stops), stops):
         for i in range(start, stop):
             _land(spark, f"{scratch}/landing", _pond_rows(i, LATE_BATCHES[i], 100 * i + 1), ps.DEVICE_LINE_SCHEMA, i)
-        got = ps.window_averages_append(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck",
-                                        watermarks=marks)
+        got = ps.window_averages_append(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
     assert _avg_by_window(got) == [
         (T0, 1, 21.0), (T0, 2, None), (T0 + dt.timedelta(seconds=30), 1, 30.0)]
 
@@ -183,6 +180,47 @@ def test_fan_out_branch_restarted_alone_changes_nothing(spark, scratch):
     assert len(archived) == sum(len(b) for b in LATE_BATCHES)
 
 
+def test_running_watermark_over_many_blocks_of_batches(spark):
+    """The carried time, blocks and batches without a time all count."""
+    times = {b: None if b % 7 == 0 else (b * 37) % 101 for b in range(2, 60, 3)}
+    latest = spark.createDataFrame([(b, None if t is None else T0 + dt.timedelta(minutes=t)) for b, t in times.items()],
+                                   "batch_no int, latest timestamp")
+    found = dict(wm.watermarks(latest, "batch_no", before=T0 + dt.timedelta(minutes=20), block=4).collect())
+    top = 20
+    for b, t in times.items():
+        assert found[b] == T0 + dt.timedelta(minutes=top, seconds=-15)
+        top = max(top, t or 0)
+    first = dict(wm.watermarks(latest, "batch_no", block=4).collect())
+    assert first[2] is None and first[8] == T0 + dt.timedelta(minutes=84, seconds=-15)
+
+
+def _named(i, title, event):
+    import json
+
+    doc = json.loads(_event(i, title))
+    doc["meta"]["id"] = event
+    return json.dumps(doc)
+
+
+@pytest.mark.parametrize("stops", [(4,), (1, 2, 3, 4)])
+def test_events_are_stored_once_however_late_a_copy_comes(spark, scratch, stops):
+    """Made-up events: copies in one batch, in later batches and with other values; some without an id."""
+    batches = [
+        [(3, _named(0, "later line", "a")), (1, _named(1, "first", "a")), (2, _named(2, "x", "A")), (4, _event(3, "no id"))],
+        [(5, _named(4, "copy", "a")), (6, _named(5, "y", "b "))],
+        [(7, _event(3, "no id")), (8, _named(6, "z", 7))],
+        [(1, _named(1, "first", "a")), (6, _named(5, "y", "b ")), (9, _named(7, "copy", "7")), (10, _named(8, "w", "b"))]]
+    for start, stop in zip((0, *stops), stops):
+        for b in range(start, stop):
+            rows = [(line, b, "message", data) for line, data in batches[b]]
+            _land(spark, f"{scratch}/landing", rows, pe.FEED_LINE_SCHEMA, b)
+        for _ in range(2):  # a restart with nothing new
+            table = pe.deduplicate_page_events(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck")
+    assert sorted((r.line_id, r.event_id, r.page_title) for r in table.collect()) == [
+        (1, "a", "first"), (2, "A", "x"), (4, None, "no id"), (6, "b ", "y"), (7, None, "no id"), (8, "7", "z"),
+        (10, "b", "w")]
+
+
 def test_device_csv_files_skip_each_header(spark, scratch):
     folder = f"{scratch}/devices"
     os.makedirs(folder)
@@ -198,3 +236,24 @@ def test_device_csv_files_skip_each_header(spark, scratch):
     q.awaitTermination()
     rows = spark.table("device_rows").collect()
     assert sorted((r.pond_id, r.temp_c) for r in rows) == [(1, 12.5), (1, 20.0), (2, 12.5), (2, 20.0)]
+
+
+def test_device_files_are_loaded_once_line_by_line(spark, scratch):
+    """Quotes, empty lines, header-like lines and old files come through; other files do not."""
+    folder = f"{scratch}/devices"
+    os.makedirs(f"{folder}/nested")
+    line = _pond_line(1, 5, 20)
+    files = {"a +%41é.csv": ["header", line, '"' + line, "", "header", line + "\r"], "only.csv": ["header"], "none.csv": [],
+             "notes.txt": ["x", "y"], "nested/c.csv": ["x", "y"]}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as out:
+            out.writelines(text + "\n" for text in lines)
+    os.utime(f"{folder}/a +%41é.csv", (time.time() - 30 * 86400,) * 2)
+    load = lambda: ps.load_device_files(spark, folder, f"{scratch}/table", f"{scratch}/ck")
+    load()
+    with open(f"{folder}/new.csv", "w") as out:
+        out.write(f"header\n{line}")  # without a last line feed
+    load()
+    assert sorted(((r.file_name, r.pond_id, r.temp_c) for r in load().collect()), key=str) == sorted(
+        [("a +%41é.csv", 1, 20.0), ("a +%41é.csv", None, 20.0), ("a +%41é.csv", None, None), ("a +%41é.csv", None, None),
+         ("a +%41é.csv", 1, 20.0), ("new.csv", 1, 20.0)], key=str)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 
 def is_json_object(col: Column) -> Column:
-    """True when the text parses as a JSON object (surrounding whitespace allowed).
+    """True when the whole text is one JSON object (surrounding whitespace allowed).
 
-    The text is read as the one element of a list: text that is empty, truncated, a scalar or
-    a list gives no object, and anything after the object makes more than one or none.
+    The text is read as the first of two list elements.  The second is the text's own hash, which
+    no text holds: it is found in its place only if the first element ends where the text does.
     """
-    objects = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>",
-                          {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
+    mark = F.xxhash64(col).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), col, F.lit(","), mark, F.lit("]")), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(col.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
 
 
 def has_top_level_key(col: Column, key: str) -> Column:

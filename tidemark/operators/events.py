@@ -19,6 +19,7 @@ CANARY = "canary"
 #: The nested paths read from one raw page event (missing keys give null).
 RAW_EVENT_SCHEMA = T.StructType([
     T.StructField("meta", T.StructType([
+        T.StructField("id", T.StringType()),
         T.StructField("domain", T.StringType()),
         T.StructField("stream", T.StringType()),
         T.StructField("dt", T.StringType()),
@@ -91,23 +92,24 @@ def flatten_json(df: DataFrame, col: str = "data", keep: tuple[str, ...] = ()) -
 
 
 def flatten_page_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
-                        kind: str = "message") -> DataFrame:
+                        kind: str = "message", event_id: bool = False) -> DataFrame:
     """Messages that parse, without test traffic, as flat eight-field records.
 
-    The kind filter runs first and reaches the Parquet scan.  Each payload is then
-    parsed twice, once for its top-level keys and once for the fields, behind a
-    one-row generator: without it Catalyst would copy the parses into every
-    pushed-down condition and parse each document several more times.
+    With ``event_id`` the feed's own id of the event (``meta.id``) leads the record.  The
+    kind filter runs first and reaches the Parquet scan.  Each payload is then parsed three
+    times, to check it, for its top-level keys and for the fields, behind a one-row
+    generator: without it Catalyst would copy the parses into every pushed-down condition
+    and parse each document several more times.
     """
     data = F.col("data")
     parsed = filter_event_kind(lines, kind=kind).select(F.inline(F.array(F.struct(
         *[F.col(k) for k in keep],
         F.json_object_keys(data).alias("_keys"),
-        data.rlike(r"\}\s*$").alias("_closed"),
+        is_json_object(data).alias("_whole"),
         F.from_json(data, RAW_EVENT_SCHEMA).alias("_e")))))
-    objects = parsed.where(F.col("_keys").isNotNull() & F.col("_closed"))
-    flat = objects.select(
+    flat = parsed.where("_whole").select(
         *keep,
+        *([F.col("_e.meta.id").alias("event_id")] if event_id else []),
         F.col("_e.database").alias("database"),
         F.col("_e.meta.domain").alias("domain"),
         F.col("_e.meta.stream").alias("stream"),

@@ -97,3 +97,23 @@ def page_per_key(df: DataFrame, key: str, order_by: str, offset: int = 0,
     return (df.withColumn("_pos", rank)
             .where((F.col("_pos") > offset) & (F.col("_pos") <= offset + limit))
             .drop("_pos"))
+
+
+def sequence_gaps(df: DataFrame, key: str, number: str, time: str, block: int = 1 << 16) -> DataFrame:
+    """Runs of whole numbers that a key skips between its smallest and largest ``number``.
+
+    Returns per run: key, ``first_missing``, ``last_missing``, ``missing`` (how many) and the
+    earliest ``time`` at the numbers on either side.  Repeated numbers and their order do not
+    matter.  Neighbours are compared within blocks of numbers, and then the ends of a key's
+    blocks with each other, so that a key with very many numbers is spread over many tasks.
+    """
+    seen = df.where(F.col(key).isNotNull() & F.col(number).isNotNull()).groupBy(key, F.col(number).cast("long").alias("n")) \
+        .agg(F.min(time).alias("at")).select(key, F.struct("n", "at").alias("here"), F.floor(F.col("n") / block).alias("block"))
+    within = seen.select(key, "here", F.lead("here").over(Window.partitionBy(key, "block").orderBy("here.n")).alias("next"))
+    ends = seen.groupBy(key, "block").agg(F.min("here").alias("first"), F.max("here").alias("here"))
+    between = ends.select(key, "here", F.lead("first").over(Window.partitionBy(key).orderBy("block")).alias("next"))
+    gap = F.col("next.n") - F.col("here.n") - 1
+    kind = df.schema[number].dataType
+    return within.unionByName(between).where(gap > 0).select(
+        key, (F.col("here.n") + 1).cast(kind).alias("first_missing"), (F.col("next.n") - 1).cast(kind).alias("last_missing"),
+        gap.alias("missing"), F.col("here.at").alias("last_seen_at"), F.col("next.at").alias("next_seen_at"))

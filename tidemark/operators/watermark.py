@@ -9,6 +9,8 @@ Spark broadcasts it while it is small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +21,32 @@ def _seconds(delay: str) -> int:
     return int(value) * scale[unit]
 
 
-def watermark_per_batch(df: DataFrame, batch_col: str, time_col: str,
-                        delay: str = "15 seconds") -> DataFrame:
-    """One row per arrival batch with the watermark in force while it was processed.
+def latest_per_batch(df: DataFrame, batch_col: str, time_col: str) -> DataFrame:
+    """One row per arrival batch with its latest event time."""
+    return df.groupBy(batch_col).agg(F.max(time_col).alias("latest"))
+
+
+def watermarks(latest: DataFrame, batch_col: str, delay: str = "15 seconds",
+               before: dt.datetime | None = None, block: int = 1024) -> DataFrame:
+    """The watermark in force during each batch of ``latest``, given the latest time ``before`` all of them.
 
-    The running maximum (a window with no partition key) runs over one row per batch,
-    however many readings each batch holds.
+    The running maximum is taken within blocks of batches and over the blocks' own maxima, so
+    that no task handles more than a fraction of the batches.
     """
-    latest = df.groupBy(batch_col).agg(F.max(time_col).alias("_latest"))
-    before = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    return latest.select(
-        batch_col,
-        (F.max("_latest").over(before) - F.make_interval(secs=F.lit(_seconds(delay)))).alias("watermark"))
+    blocks = latest.withColumn("_block", F.floor(F.col(batch_col) / block))
+    earlier = blocks.groupBy("_block").agg(F.max("latest").alias("_top")).select("_block", F.max("_top").over(
+        Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = F.max("latest").over(Window.partitionBy("_block").orderBy(batch_col)
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    last = F.greatest(within, F.col("_before"), F.lit(before).cast("timestamp"))
+    return blocks.join(earlier, "_block").select(
+        batch_col, (last - F.make_interval(secs=F.lit(_seconds(delay)))).alias("watermark"))
+
+
+def watermark_per_batch(df: DataFrame, batch_col: str, time_col: str,
+                        delay: str = "15 seconds") -> DataFrame:
+    """One row per arrival batch with the watermark in force while it was processed."""
+    return watermarks(latest_per_batch(df, batch_col, time_col), batch_col, delay)
 
 
 def on_time_rows(df: DataFrame, watermarks: DataFrame, batch_col: str, time_col: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import events as ev
+from tidemark.operators import watermark as wm
 from tidemark.sources.parquet import read_table
 
 
@@ -71,3 +72,35 @@ def bot_share_by_domain(spark: SparkSession, source_dir: str) -> DataFrame:
                     .cast("double").alias("bot_share")))
 
 
+
+
+def late_event_share_by_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per domain, the events with a time and the share that arrived behind the watermark of their batch."""
+    flat = ev.flatten_page_events(page_event_lines(spark, source_dir), keep=("batch_no",)) \
+        .select("batch_no", "domain", "timestamp")
+    marked = flat.join(wm.watermark_per_batch(flat, "batch_no", "timestamp"), "batch_no", "left")
+    counts = marked.groupBy("domain").agg(F.count("timestamp").alias("events"),
+                                          F.count_if(F.col("timestamp") < F.col("watermark")).alias("late_events"))
+    return counts.withColumn("late_share", F.when(F.col("events") > 0, F.col("late_events") / F.col("events")))
+
+
+def deletion_lag(events: DataFrame) -> DataFrame:
+    """Each page creation with the first deletion before the page is created again, and the time between.
+
+    ``events`` has line_id, database, page_title, stream, timestamp and user_is_bot.  Rows without
+    a page or time are left out.  Event time decides, so the order of arrival does not matter.
+    """
+    at = F.unix_micros("timestamp")
+    known = events.where(F.col("database").isNotNull() & F.col("page_title").isNotNull() & F.col("timestamp").isNotNull()
+                         & F.col("stream").isin("page-create", "page-delete"))
+    # From the last event of a page backwards, so that what follows an event is a growing frame.
+    later = Window.partitionBy("database", "page_title").orderBy(-at)
+    created, deleted = (F.when(F.col("stream") == f"page-{kind}", F.col("timestamp")) for kind in ("create", "delete"))
+    paired = known.select(
+        "line_id", "database", "page_title", "user_is_bot", "stream", F.col("timestamp").alias("created_at"),
+        F.min(created).over(later.rangeBetween(Window.unboundedPreceding, -1)).alias("_again"),
+        F.min(deleted).over(later.rangeBetween(Window.unboundedPreceding, 0)).alias("_deleted"))
+    gone = F.when(F.col("_again").isNull() | (F.col("_deleted") < F.col("_again")), F.col("_deleted"))
+    return paired.where("stream = 'page-create'").select(
+        "line_id", "database", "page_title", "user_is_bot", "created_at", gone.alias("deleted_at"),
+        ((F.unix_micros(gone) - F.unix_micros("created_at")) / 1_000_000).alias("lifetime_seconds"))

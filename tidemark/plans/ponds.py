@@ -62,3 +62,8 @@ def pond_reading_pages(spark: SparkSession, source_dir: str, offset: int = 10,
     lines = pond_lines(spark, source_dir).where(F.col("line_no") != 0)
     return rd.page_per_key(lines.select("file_name", "line_no", "line"), "file_name", "line_no",
                            offset, limit)
+
+
+def pond_missing_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of entry numbers that never arrived in readable form, per pond, to request them again."""
+    return rd.sequence_gaps(parse_pond_line(spark, source_dir), "pond_id", "entry_id", "created_at")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.events import FLAT_EVENT_COLUMNS, FLAT_EVENT_SCHEMA, flatten_page_events
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
-from tidemark.streaming.core import (csv_sink, parquet_sink, run_available, stream_new_files,
+from tidemark.streaming.core import (csv_sink, parquet_sink, run_available, state_partitions, stream_new_files,
                                      stream_table)
 
 #: Raw feed lines as they land: one row per received line.
@@ -51,6 +52,34 @@ def ingest_page_events(spark: SparkSession, landing: str, table: str, checkpoint
     return spark.read.parquet(table)
 
 
+def deduplicate_page_events(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Append every event to the warehouse table once, however often and late the feed repeats it.
+
+    Of an event's copies the earliest by arrival batch and line is taken.  Events without an id
+    cannot be told from copies and are all kept.  The ids seen are kept as stream state without
+    a time limit; within a trigger, copies are combined before they are shuffled.  A trigger
+    that runs again after a failure replaces what it wrote.  ``partitions`` sets the number of
+    state partitions on the first run (default: the session's shuffle partitions).
+    """
+    lines = stream_table(spark, landing, FEED_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    events = flatten_page_events(lines, keep=("batch_no", "line_id"), event_id=True)
+    unnamed = F.when(F.col("event_id").isNull(), F.struct("batch_no", "line_id"))
+    first = F.struct("batch_no", "line_id", *FLAT_EVENT_COLUMNS)
+    # The trigger's time is the same for all its rows, also when it runs again.
+    seen = (events.withColumn("trigger_time", F.current_timestamp()).groupBy("event_id", unnamed.alias("unnamed"))
+            .agg(F.min(first).alias("first"), F.min("trigger_time").alias("since"), F.max("trigger_time").alias("until")))
+    new = seen.where(F.col("since") == F.col("until")).select("event_id", "first.*").drop("batch_no")
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/epoch={epoch:012d}")
+
+    with state_partitions(spark, partitions):
+        run_available(new.writeStream.outputMode("update").foreachBatch(append)
+                      .option("checkpointLocation", checkpoint))
+    return spark.read.schema(new.schema).parquet(table).select(*new.columns)
+
+
 def archive_page_events(spark: SparkSession, landing: str, archive: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Append flat records as headerless CSV part files, one set per micro-batch."""

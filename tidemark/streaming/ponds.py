@@ -8,12 +8,11 @@ from pyspark.sql import types as T
 
 from tidemark.operators.readings import (POND_READING_COLUMNS, POND_READING_SCHEMA,
                                          WATER_MEASURES, flatten_window, grouped_avg,
-                                         parse_pond_lines, time_window, typed_field)
-from tidemark.operators.watermark import on_time_rows, watermark_per_batch
+                                         parse_delimited, parse_pond_lines, time_window)
+from tidemark.operators.watermark import latest_per_batch, on_time_rows, watermarks
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
-from tidemark.sources.store import materialize
 from tidemark.streaming.core import (ANY_AGE, csv_sink, parquet_sink, run_available, state_partitions,
                                      stream_table)
 from tidemark.streaming.page_events import exact_glob, load_csv_folder
@@ -31,19 +30,29 @@ AVERAGE_COLUMNS = ["start", "end", "pond_id", *[f"avg_{m}" for m in WATER_MEASUR
 
 def stream_device_files(spark: SparkSession, folder: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed readings from device ``.csv`` files dropped into ``folder``.
+    """Typed readings, with their ``file_name``, from device ``.csv`` files directly in ``folder``.
 
-    Every file starts with its own header line, which the CSV reader skips; the
-    fields are read as text by position and typed like device lines are.
+    Every file starts with a header line, which is left out whatever it says; all other lines
+    count, empty ones included.  Lines end with a line feed and hold no quoted fields.  A
+    device's file covers at most a day, so each is read as one text.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in POND_READING_SCHEMA])
-    reader = (spark.readStream.schema(text_schema).options(**ANY_AGE).option("header", "true")
-              .option("pathGlobFilter", "*.csv").option("mode", "PERMISSIVE"))
+    reader = spark.readStream.options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.csv(folder)
-    return raw.select(*[typed_field(F.col(f.name), f.dataType).alias(f.name)
-                        for f in POND_READING_SCHEMA])
+    files = reader.text(f"{folder.rstrip('/')}/*.csv", wholetext=True)
+    # Spark gives names as in a URL, but a plus sign stands for itself
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    lines = F.split(F.regexp_replace("value", "\\n\\z", ""), "\n", -1)
+    rows = files.select(name, F.explode(F.filter(lines, lambda line, i: i > 0)).alias("line"))
+    return parse_delimited(rows, "line", POND_READING_SCHEMA, keep=("file_name",))
+
+
+def load_device_files(spark: SparkSession, folder: str, table: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load each new device file into a Parquet table once, however old it is; returns the table."""
+    readings = stream_device_files(spark, folder, max_files_per_trigger)
+    run_available(parquet_sink(readings, table, checkpoint))
+    return spark.read.schema(readings.schema).parquet(table)
 
 
 def reading_stream(spark: SparkSession, landing: str,
@@ -127,28 +136,46 @@ def window_averages_complete(spark: SparkSession, landing: str, out: str, checkp
     return latest_snapshot(spark, out)
 
 
-def arrival_watermarks(lines: DataFrame, delay: str = "15 seconds") -> DataFrame:
-    """The watermark in force during each arrival batch of landed device lines."""
-    return watermark_per_batch(parse_pond_lines(lines, keep=("batch_no",)), "batch_no", "created_at", delay)
+def keep_on_time(spark: SparkSession, landing: str, state: str, delay: str = "15 seconds",
+                 max_files_per_trigger: int | None = None) -> str:
+    """Sort out late readings as they arrive; returns the folder that collects those on time.
+
+    A reading is late when it lies behind the latest event time of all arrival batches before
+    its own, less ``delay``.  That time is kept with the stream, as one row per arrival batch
+    under ``state``, so it does not matter how many arrival batches a trigger takes or where a
+    run stops: a trigger that runs again replaces what it wrote.
+    """
+    kept = f"{state}/on-time"
+
+    def judge(readings: DataFrame, epoch: int) -> None:
+        session, own = readings.sparkSession, f"epoch={epoch:012d}"
+        latest_per_batch(readings, "batch_no", "created_at").write.mode("overwrite").parquet(f"{state}/latest/{own}")
+        known = session.read.parquet(f"{state}/latest")
+        before = known.where(F.col("epoch") < epoch).agg(F.max("latest")).first()[0]
+        marks = watermarks(known.where(F.col("epoch") == epoch), "batch_no", delay, before)
+        on_time_rows(readings, marks, "batch_no", "created_at").drop("batch_no") \
+            .write.mode("overwrite").parquet(f"{kept}/{own}")
+
+    readings = reading_stream(spark, landing, max_files_per_trigger, keep=("batch_no",)) \
+        .select("batch_no", "created_at", "pond_id", *WATER_MEASURES)
+    run_available(readings.writeStream.foreachBatch(judge).option("checkpointLocation", f"{state}/arrivals"))
+    return kept
 
 
 def window_averages_append(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
-                           partitions: int | None = None,
-                           watermarks: DataFrame | None = None) -> DataFrame:
+                           partitions: int | None = None) -> DataFrame:
     """Run the append-mode averages: each window is written once, after the watermark.
 
-    Spark drops late readings by the watermark of the micro-batch before.  With
-    ``watermarks`` (see ``arrival_watermarks``) readings behind the watermark of their own
-    arrival batch are dropped, so the result does not depend on how many arrival batches
-    a micro-batch takes.
+    Readings that are late by the watermark of their own arrival batch are dropped first
+    (``keep_on_time``); the others are never behind Spark's watermark, which moves only
+    between triggers.
     """
-    readings = reading_stream(spark, landing, max_files_per_trigger, keep=("batch_no",))
-    if watermarks is not None:
-        readings = on_time_rows(readings, watermarks, "batch_no", "created_at")
-    averages = stream_window_avg(readings)
+    kept = keep_on_time(spark, landing, checkpoint, max_files_per_trigger=max_files_per_trigger)
+    schema = T.StructType([f for f in POND_READING_SCHEMA if f.name in ("created_at", "pond_id", *WATER_MEASURES)])
+    averages = stream_window_avg(stream_table(spark, kept, schema))
     with state_partitions(spark, partitions):
-        run_available(parquet_sink(averages, out, checkpoint))
+        run_available(parquet_sink(averages, out, f"{checkpoint}/windows"))
     return spark.read.schema(averages.schema).parquet(out)
 
 
@@ -198,10 +225,8 @@ def pond_window_averages(spark: SparkSession, source_dir: str) -> DataFrame:
 def pond_window_averages_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the device-line table through the append-mode averages with a 15-second watermark."""
     run = new_run_dir(spark, "pond_final_averages")
-    marks = arrival_watermarks(spark.read.parquet(table_path(source_dir, "pond_lines")))
     return window_averages_append(spark, _landing(source_dir), f"{run}/averages", f"{run}/checkpoint",
-                                  partitions=core_count(spark),
-                                  watermarks=materialize(spark, marks, f"{run}/watermarks"))
+                                  partitions=core_count(spark))
 
 
 def pond_stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
