@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+
 from tests.conftest import data_dir
 from tidemark.plans import mining
 
@@ -26,13 +28,33 @@ def test_bot_classifier_accuracy_and_recall(spark):
     assert sum(r.prediction for r in bots) / len(bots) >= 0.5
 
 
-def test_pond_clustering_scores(spark):
+def test_ponds_are_clustered_by_the_best_number_of_clusters(spark):
     source = data_dir("sf0.01")
-    clusters = mining.cluster_pond_conditions(spark, source).collect()
-    assert {r.cluster for r in clusters} <= {0, 1, 2, 3}
-    assert len({r.line_id for r in clusters}) == len(clusters)
     scores = {r.k: r for r in mining.clustering_quality(spark, source).collect()}
     assert sorted(scores) == [2, 3, 4, 5, 6]
-    assert scores[4].silhouette >= 0.5
     costs = [scores[k].cost for k in sorted(scores)]
     assert all(b <= a * 1.01 for a, b in zip(costs, costs[1:]))
+    best = max(scores, key=lambda k: scores[k].silhouette)
+    assert scores[best].silhouette >= 0.5
+
+    clusters = mining.cluster_pond_conditions(spark, source).collect()
+    assert {r.cluster for r in clusters} == set(range(best))
+    assert len({r.line_id for r in clusters}) == len(clusters) == mining.pond_features(spark, source).count()
+    ponds = collections.defaultdict(collections.Counter)
+    for r in clusters:
+        ponds[r.pond_id][r.cluster] += 1
+    pure = sum(max(own.values()) >= 0.9 * own.total() for own in ponds.values())
+    assert pure >= 0.9 * len(ponds)
+
+
+def test_models_do_not_depend_on_how_rows_are_dealt(spark):
+    """The same rows from other files and partitions get the same clusters."""
+    from tidemark.operators import mining as mn
+
+    rows = [(i, float(i % 3) + i * 1e-4, float(i % 5)) for i in range(3000)]
+    costs = set()
+    for parts in (1, 7):
+        table = spark.createDataFrame(rows, "id long, a double, b double").repartition(parts)
+        (fitted,) = mn.fit_clusterings(mn.standardised(mn.balanced(table), ["a", "b"]), [4])
+        costs.add(round(fitted.cost, 6))
+    assert len(costs) == 1

@@ -34,15 +34,14 @@ def lenient_int(col: Column) -> Column:
 def lenient_float(col: Column) -> Column:
     """32-bit float from text; ``nan`` gives NaN, unparseable text gives null."""
     t = F.trim(col)
-    return F.when(t.rlike(FLOAT_TEXT), t.try_cast("float"))
+    # the cast also takes a few other forms, all of which hold other characters than these
+    return F.when(~t.rlike("[^0-9.eE+-]") | t.rlike(FLOAT_TEXT), t.try_cast("float"))
 
 
 def local_timestamp(col: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (space or T) read as UTC in any session; else null."""
     t = F.trim(col)
-    return F.when(t.rlike(LOCAL_DATETIME_TEXT),
-                  F.try_to_timestamp(F.concat(F.regexp_replace(t, "T", " "), F.lit("Z")),
-                                     F.lit("yyyy-MM-dd HH:mm:ssX")))
+    return F.when(t.rlike(LOCAL_DATETIME_TEXT), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def iso_instant(col: Column) -> Column:

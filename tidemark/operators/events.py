@@ -102,11 +102,9 @@ def flatten_page_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
     and parse each document several more times.
     """
     data = F.col("data")
-    parsed = filter_event_kind(lines, kind=kind).select(F.inline(F.array(F.struct(
-        *[F.col(k) for k in keep],
-        F.json_object_keys(data).alias("_keys"),
-        is_json_object(data).alias("_whole"),
-        F.from_json(data, RAW_EVENT_SCHEMA).alias("_e")))))
+    row = F.struct(*[F.col(k) for k in keep], F.json_object_keys(data).alias("_keys"),
+                   is_json_object(data).alias("_whole"), F.from_json(data, RAW_EVENT_SCHEMA).alias("_e"))
+    parsed = filter_event_kind(lines, kind=kind).select(row.alias("_row")).select(F.inline(F.array("_row")))
     flat = parsed.where("_whole").select(
         *keep,
         *([F.col("_e.meta.id").alias("event_id")] if event_id else []),

@@ -2,45 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's shuffle partitions before an iterative fit, so that
-    no pass of the algorithm runs in the few tasks of a small file."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def balanced(df: DataFrame, rows: int = 20_000) -> DataFrame:
+    """Spread rows before an iterative fit, about ``rows`` to a task, whatever files they come from.
+
+    Which rows share a task, and their order, depend only on the data, since random choices of
+    a fit follow them: the same rows give the same model in any session.
+    """
+    parts = min(max(df.count() // rows, 8), 10_000)
+    return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
+
+
+@dataclasses.dataclass(frozen=True)
+class Clustering:
+    """A fitted k-means model with its silhouette (squared Euclidean) and within-cluster sum of squares."""
+
+    k: int
+    silhouette: float
+    cost: float
+    model: KMeansModel
 
 
-def cluster_pipeline(features: Sequence[str], k: int, seed: int) -> Pipeline:
-    """Assemble, scale to unit variance, then k-means."""
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withStd=True, withMean=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
-    ])
+def standardised(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector ``features``: the given columns, centred and scaled to unit variance."""
+    steps = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_raw"),
+                             StandardScaler(inputCol="_raw", outputCol="features", withStd=True, withMean=True)])
+    return steps.fit(df).transform(df).drop("_raw")
+
+
+def fit_clusterings(points: DataFrame, ks: Iterable[int], seed: int = 7) -> list[Clustering]:
+    """Cluster the vectors in ``features`` anew for each k and score every result over all rows.
+
+    The fits are independent sequences of short jobs and run side by side.
+    """
 
+    def fitted(k: int) -> Clustering:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
+        score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
+                                    distanceMeasure="squaredEuclidean").evaluate(model.transform(points))
+        return Clustering(k, float(score), float(model.summary.trainingCost), model)
 
-def cluster_rows(df: DataFrame, features: Sequence[str], k: int = 4,
-                 seed: int = 7) -> tuple[DataFrame, PipelineModel]:
-    """Assign each row a cluster; returns (rows with ``features`` and ``cluster``, model)."""
-    model = cluster_pipeline(features, k, seed).fit(balanced(df))
-    return model.transform(df), model
+    ks = list(ks)
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        return list(pool.map(fitted, ks))
 
 
-def clustering_scores(clustered: DataFrame, model: PipelineModel) -> tuple[float, float]:
-    """(silhouette with squared Euclidean distance, within-cluster sum of squares)."""
-    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
-                                     distanceMeasure="squaredEuclidean").evaluate(clustered)
-    cost = model.stages[-1].summary.trainingCost
-    return float(silhouette), float(cost)
+def best_clustering(fitted: Sequence[Clustering]) -> Clustering:
+    """The one with the highest silhouette; of equals, the one with fewest clusters."""
+    return min(fitted, key=lambda c: (-c.silhouette, c.k))
 
 
 def classify_rows(train: DataFrame, test: DataFrame, numeric: Sequence[str],

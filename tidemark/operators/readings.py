@@ -52,7 +52,8 @@ def parse_delimited(df: DataFrame, col: str, schema: T.StructType, sep: str = ",
     The typed fields leave through a one-row generator (``inline`` of a one-element
     array).  Filters on parsed values cannot reach the scan anyway, and without the
     generator Catalyst would copy the whole parse into every pushed-down condition,
-    re-parsing each line once per condition.
+    re-parsing each line once per condition.  The row is built in the projection before it:
+    generated code evaluates that far faster than an expression inside a generator.
     """
     line = F.col(col)
     text = F.when(line.endswith("\r"), F.expr(f"substring({col}, 1, length({col}) - 1)")).otherwise(line)
@@ -60,7 +61,7 @@ def parse_delimited(df: DataFrame, col: str, schema: T.StructType, sep: str = ",
     fields = [F.get(F.col("_parts"), i) for i in range(len(schema.fields))]
     typed = F.struct(*[F.col(k) for k in keep],
                      *[typed_field(f, s.dataType).alias(s.name) for f, s in zip(fields, schema.fields)])
-    return df.select(*keep, parts.alias("_parts")).select(F.inline(F.array(typed)))
+    return df.select(*keep, parts.alias("_parts")).select(typed.alias("_row")).select(F.inline(F.array("_row")))
 
 
 def parse_pond_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:

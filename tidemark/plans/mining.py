@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +13,13 @@ from tidemark.operators.readings import WATER_MEASURES
 from tidemark.plans.booking import BookingValidation
 from tidemark.plans.page_events import flatten_page_event
 from tidemark.plans.ponds import parse_pond_line
+from tidemark.session import new_run_dir
+from tidemark.sources.store import materialize
 
 #: Held-out rows: ids whose remainder by this number is zero form the test set.
 TEST_EVERY = 5
+#: Numbers of clusters to choose from.
+CLUSTERS = range(2, 7)
 
 
 def pond_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,23 +31,28 @@ def pond_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.where(cond).select("line_id", "pond_id", *WATER_MEASURES)
 
 
-def cluster_pond_conditions(spark: SparkSession, source_dir: str, k: int = 4,
-                            seed: int = 7) -> DataFrame:
-    """Water-quality cluster of every complete reading (k-means on standardised measures)."""
-    clustered, _ = mn.cluster_rows(pond_features(spark, source_dir), WATER_MEASURES, k, seed)
+@contextlib.contextmanager
+def _pond_points(spark: SparkSession, source_dir: str) -> Iterator[tuple[DataFrame, list[mn.Clustering]]]:
+    """The standardised features, parsed once, and their clustering for each number of clusters."""
+    stored = materialize(spark, pond_features(spark, source_dir), new_run_dir(spark, "pond_features"))
+    points = mn.standardised(mn.balanced(stored), WATER_MEASURES).persist()
+    try:
+        yield points, mn.fit_clusterings(points, CLUSTERS)
+    finally:
+        points.unpersist()
+
+
+def cluster_pond_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Water-quality cluster of every complete reading, in as many clusters as separate them best."""
+    with _pond_points(spark, source_dir) as (points, fitted):
+        clustered = mn.best_clustering(fitted).model.transform(points)
     return clustered.select("line_id", "pond_id", F.col("cluster").cast("int"))
 
 
-def clustering_quality(spark: SparkSession, source_dir: str, ks: range = range(2, 7),
-                       seed: int = 7) -> DataFrame:
-    """Silhouette and cost of the pond clustering for each k."""
-    data = pond_features(spark, source_dir).cache()
-    rows = []
-    for k in ks:
-        clustered, model = mn.cluster_rows(data, WATER_MEASURES, k, seed)
-        silhouette, cost = mn.clustering_scores(clustered, model)
-        rows.append((k, silhouette, cost))
-    data.unpersist()
+def clustering_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silhouette and cost of the pond clustering for each number of clusters."""
+    with _pond_points(spark, source_dir) as (_, fitted):
+        rows = [(c.k, c.silhouette, c.cost) for c in fitted]
     return spark.createDataFrame(rows, "k int, silhouette double, cost double")
 
 
@@ -59,7 +71,7 @@ def ticket_examples(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def classify_ticket_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted ticket category for each held-out ticket."""
-    data = ticket_examples(spark, source_dir)
+    data = materialize(spark, ticket_examples(spark, source_dir), new_run_dir(spark, "ticket_examples"))
     test = data.where(F.col("ticket_id") % TEST_EVERY == 0)
     train = data.where(F.col("ticket_id") % TEST_EVERY != 0)
     pred = mn.classify_rows(train, test, ["ticket_price", "cruise_days", "ship_stars"],
@@ -91,7 +103,7 @@ def classify_bot_editors(spark: SparkSession, source_dir: str) -> DataFrame:
     The domain has too many values to split on directly, so it enters the model as
     its smoothed bot rate among the training events (learned from training rows only).
     """
-    data = editor_examples(spark, source_dir)
+    data = materialize(spark, editor_examples(spark, source_dir), new_run_dir(spark, "editor_examples"))
     test = data.where(F.col("line_id") % TEST_EVERY == 0)
     train = data.where(F.col("line_id") % TEST_EVERY != 0)
     rate = mn.smoothed_rate(train, "domain", F.col("label") == "true", "domain_bot_rate")
