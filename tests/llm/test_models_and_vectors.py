@@ -7,7 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidemark.llm import neighbours, quality, topk, toxicity
+from tidemark.llm.labels import labelled_sample
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +41,19 @@ def test_held_out_accuracy(labelled, score, label):
     assert len(held) > 100 and np.mean([r.predicted == truth[r.doc_id] for r in held]) > 0.95
 
 
+def test_long_labelled_texts_are_learned_from(labelled):
+    """Every labelled text is long: the model still tells the classes apart, within its budget."""
+    docs, labels = labelled
+    long_docs = docs.where("doc_id BETWEEN 0 AND 60").withColumn("text", F.repeat("text", F.lit(60)))
+    truth = {r.doc_id: r.quality for r in labels.collect()}
+    rows = [r for r in quality.score_quality(long_docs, labels).collect() if r.held_out]
+    assert np.mean([r.predicted == truth[r.doc_id] for r in rows]) > 0.9
+    texts, classes = labelled_sample(long_docs, labels, "quality", 3, 1, size=1)
+    assert sorted(classes.tolist()) == [0, 1]  # at least one of either
+    texts, _ = labelled_sample(long_docs, labels, "quality", 3, 1, size=200_000)
+    assert 2 < len(texts) and sum(len(t.as_py()) for t in texts) <= 400_000
+
+
 def test_scores_without_labels(labelled):
     docs, labels = labelled
     for score in (quality.score_quality, toxicity.score_toxicity):
@@ -90,3 +106,17 @@ def test_few_and_no_vectors(spark):
     for search in (topk.top_matches, neighbours.nearest_embeddings):
         assert [(r.query_id, r.rank, r.vec_id) for r in search(few).collect()] == [(0, 1, 3)]
         assert search(few.where("vec_id < 0")).collect() == []
+
+
+def test_equal_vectors_rank_by_id(spark):
+    """Scores of copies differ in the last bits of a matrix product; the smallest ids must still win."""
+    rng = np.random.default_rng(9)
+    points = rng.normal(size=(3000, 48))
+    points[rng.permutation(3000)[:1500]] = points[1]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    copies = np.flatnonzero((points == points[1]).all(axis=1))
+    wrong = 0
+    for row in neighbours.nearest_embeddings(table).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect():
+        found = sorted(set(row.ids) & set(copies.tolist()))
+        wrong += found != [int(i) for i in copies if i != row.query_id][:len(found)]
+    assert wrong == 0

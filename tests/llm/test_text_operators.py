@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import contextlib
 import hashlib
+import io
 import os
 import random
 import re
@@ -150,6 +152,37 @@ def test_mixture_follows_weights_and_caps(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.mixture(table).collect()))
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"w{i} " * (1 + i % 5), s) for i in range(1500) for s in "ab"]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = collections.Counter(), {}
+    for row in mixing.mixture(table).collect():
+        taken[row.target] += row.taken
+    assert len(taken) == 2 and all(abs(words - target) < 0.1 * target for target, words in taken.items())
+
+
+def test_columns_of_any_name_pass(spark):
+    names = ["own_hash", "split_lines", "kept_lines", "run_starts", "mixed_source", "Own_Hash_", "lang"]
+    table = spark.createDataFrame([(i, "a\nb\nc\nd", "s", *names) for i in range(3)],
+                                  ["doc_id", "text", "source", *names])
+    for result in (lines.remove_repeated_lines(table), mixing.mix_sources(table), simhash.one_of_each(table)):
+        rows = result.collect()
+        assert rows and all(row[name] == name for row in rows for name in names)
+
+
+def test_common_runs_of_lines_can_be_split_over_tasks(spark, docs):
+    """The occurrences of a run are shuffled for the join itself, which adaptive execution can divide."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            lines.remove_repeated_lines(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert out.getvalue().count("hashpartitioning(run") == 2
+
+
 def test_conversations_read_back(spark):
     turns = [  # made up, with control strings and escapes inside the texts
         (1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<|<||\n|>"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.texts import free_name
+
 
 def _window_hashes(lines: Column, window: int) -> Column:
     """Position and 96-bit hash of every run of ``window`` lines that are not all blank."""
@@ -32,27 +34,32 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", window: int = 3)
     stay null, and texts shorter than a window stay whole.  Columns already named like the
     added ones are replaced.
     """
-    docs = docs.drop("n_lines", "n_removed").withColumn("_doc", F.xxhash64(key, "text"))
+    docs = docs.drop("n_lines", "n_removed")
+    own, split, kept_lines = (free_name(docs, name) for name in ("own_hash", "split_lines", "kept_lines"))
+    docs = docs.withColumn(own, F.xxhash64(key, "text"))
     # Split behind a one-row generator: inlined, the split would run again for every line used.
-    docs = docs.withColumn("_lines", F.explode(F.array(F.split("text", "\n"))))
-    lines = F.col("_lines")
-    found = (docs.select(F.col(key).alias("_key"), "_doc", F.explode(_window_hashes(lines, window)).alias("w"))
-             .where("w.solid").select("_key", "_doc", "w.at", "w.h1", "w.h2"))
-    place = F.struct("_key", "_doc", "at")
+    docs = docs.withColumn(split, F.explode(F.array(F.split("text", "\n"))))
+    lines = F.col(split)
+    found = (docs.select(F.col(key).alias("key"), F.col(own).alias("doc"), F.explode(_window_hashes(lines, window)).alias("w"))
+             .where("w.solid").select("key", "doc", "w.at", "w.h1", "w.h2"))
+    place = F.struct("key", "doc", "at")
     repeated = (found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first != last").select("h1", "h2", "first"))
-    later = found.join(repeated, ["h1", "h2"]).where(place != F.col("first"))
-    covered = later.groupBy("_doc").agg(F.collect_set("at").alias("_starts"))
-    positions = F.flatten(F.transform("_starts", lambda i: F.sequence(i, i + window - 1)))
+                .where("first != last").select(F.bitwise_not("h1").alias("run"), "h2", "first"))
+    # Joined on another expression than grouped by: both sides are then shuffled for the join
+    # itself, which lets adaptive execution split the occurrences of a very common run.
+    later = found.withColumn("run", F.bitwise_not("h1")).join(repeated, ["run", "h2"]).where(place != F.col("first"))
+    starts = free_name(docs, "run_starts")
+    covered = later.groupBy(F.col("doc").alias(own)).agg(F.collect_set("at").alias(starts))
+    positions = F.flatten(F.transform(starts, lambda i: F.sequence(i, i + window - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-    text = F.array_join(F.transform("_kept", lambda i: F.get(lines, i)), "\n")
-    hit = F.col("_starts").isNotNull()
-    return (docs.join(covered, "_doc", "left")
-            .withColumn("_kept", F.explode(F.array(kept)))
+    text = F.array_join(F.transform(kept_lines, lambda i: F.get(lines, i)), "\n")
+    hit = F.col(starts).isNotNull()
+    return (docs.join(covered, own, "left")
+            .withColumn(kept_lines, F.explode(F.array(kept)))
             .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-            .withColumn("n_removed", F.when(hit, F.size(lines) - F.size("_kept")).otherwise(0).cast("long"))
+            .withColumn("n_removed", F.when(hit, F.size(lines) - F.size(kept_lines)).otherwise(0).cast("long"))
             .withColumn("text", F.when(hit, text).otherwise(F.col("text")))
-            .drop("_doc", "_starts", "_lines", "_kept"))
+            .drop(own, starts, split, kept_lines))
 
 
 def repeated_lines_removed(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Tokens are summed per source, each source gets a share of all tokens by its weight, and the
 ratio of share to size is the source's repetition rate.  A document is taken as many times
 as the whole part of the rate, and once more with a probability equal to the fraction,
-drawn from a hash of its id, so that reruns take the same copies.
+drawn from a hash of its id and text, so that reruns take the same copies.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.texts import free_name
 from tidemark.operators.keys import surrogate_keys
 from tidemark.session import new_run_dir
 from tidemark.sources.store import materialize
@@ -54,15 +55,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rate:
     """Add to each document its ``size``, ``source_size``, ``target`` and how many ``copies`` to take.
 
     A null text has size 0, a null source is a source of its own, and sources without words
-    have target 0 and no copies.  Rows that repeat a key draw alike.  Columns already named
+    have target 0 and no copies.  Rows equal in key and text draw alike.  Columns already named
     like the added ones are replaced.
     """
     docs = docs.drop("source_size", "target", "copies").withColumn("size", word_count("text"))
     targets = source_targets(docs.select("source", "size"), weights, max_rate)
-    targets = targets.withColumnRenamed("source", "_source")
+    name = free_name(docs, "mixed_source")
+    targets = targets.withColumnRenamed("source", name)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / float(1 << 53)
-    return (docs.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col("text")), 11) / float(1 << 53)
+    return (docs.join(targets, F.col("source").eqNullSafe(F.col(name)), "left").drop(name)
             .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")))
 
 

@@ -121,6 +121,21 @@ def _deal(centroids: np.ndarray, graph: np.ndarray, usual: float, count: int, ra
     return deal
 
 
+def _exact_best(query: np.ndarray, scores: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+                k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and exact scores of the ``k`` best; own rows have score minus infinity.
+
+    A matrix product may give equal vectors scores that differ in the last bits.  All that lie
+    so close to the k-th score are summed again, each in the same way, before the list is cut.
+    """
+    last = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else -np.inf
+    slack = 1e-12 * np.abs(query).sum() * np.abs(vectors).max(initial=0)
+    near = np.flatnonzero((scores >= last - slack) & (scores > -np.inf))
+    exact = (vectors[near] * query).sum(axis=1)
+    top = best(exact, ids[near], k)
+    return near[top], exact[top]
+
+
 def _search(k: int):
     def search(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,13 +143,11 @@ def _search(k: int):
                 ids, vectors = opened(batch, row, "ids", "vectors")
                 query_ids, queries = opened(batch, row, "query_ids", "queries")
                 for at in range(0, len(queries), 256):
-                    scores = queries[at:at + 256] @ vectors.T
-                    own = query_ids[at:at + 256]
-                    tops = [best(np.where(ids == i, -np.inf, s), ids, k) for i, s in zip(own, scores)]
-                    asked, found = np.repeat(np.arange(len(tops)), [len(t) for t in tops]), np.concatenate(tops)
-                    other = ids[found] != own[asked]
-                    asked, found = asked[other], found[other]
-                    exact = (vectors[found] * queries[at:at + 256][asked]).sum(axis=1)
+                    own, tops = query_ids[at:at + 256], []
+                    for query, i, scores in zip(queries[at:at + 256], own, queries[at:at + 256] @ vectors.T):
+                        tops.append(_exact_best(query, np.where(ids == i, -np.inf, scores), ids, vectors, k))
+                    asked = np.repeat(np.arange(len(tops)), [len(t) for t, _ in tops])
+                    found, exact = (np.concatenate(parts) for parts in zip(*tops))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own[asked]), pa.array(ids[found]), pa.array(exact)], schema=_FOUND)
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.llm.labels import labelled_sample, scored
+from tidemark.llm.labels import accepted, labelled_sample, scored
 from tidemark.llm.texts import mix, range_hashes, slices, word_hashes, words_of
 
 FOLDS, HELD_OUT = 3, 1
@@ -118,3 +118,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = fit_quality(*labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT))
     return scored(docs, model.margins, FOLDS, HELD_OUT)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``score_quality`` would accept, with all their columns.
+
+    Every row is judged by its own text: rows with equal or null ids do not affect each other.
+    """
+    model = fit_quality(*labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT))
+    return accepted(docs, model.margins)

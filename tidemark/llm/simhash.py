@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.texts import free_name
 from tidemark.session import new_run_dir
 from tidemark.sources.store import materialize
 
@@ -243,8 +244,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = 4) -> D
     components = connected_components(link_fingerprints(distinct.select("simhash")))
     placed = (distinct.join(components, F.col("simhash") == F.col("node"), "left")
               .select("simhash", "low", F.coalesce("component", "simhash").alias("component")))
-    lows = placed.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = placed.join(lows, "component").select("simhash", "component_id")
+    lows = placed.groupBy("component").agg(F.min("low").alias("component_id")) \
+        .select(F.bitwise_not("component").alias("group"), "component_id")
+    # Joined on another expression than grouped by, so that a very large component can be split.
+    named = placed.withColumn("group", F.bitwise_not("component")).join(lows, "group").select("simhash", "component_id")
     named = materialize(spark, named, new_run_dir(spark, "simhash"))
     return prints.join(named, "simhash").select(key, "simhash", "component_id")
 
@@ -256,10 +259,15 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Keep the document with the smallest key of each near-duplicate group.
+    """Keep the document with the smallest key of each near-duplicate group, with all its columns.
 
-    Rows that repeat a key are one document, of which one row stays; rows without a key stay.
+    A document is a key with its text, so different texts that share a key, or have none, are
+    judged on their own.  Of rows equal in both one stays.
     """
-    kept = near_duplicates(docs, key).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    one = docs.join(kept, key, "left_semi").dropDuplicates([key])
-    return one.unionByName(docs.where(F.col(key).isNull()))
+    own = free_name(docs, "own_hash")
+    named = docs.withColumn(own, F.struct(F.col(key).alias("key"), F.xxhash64(key, "text").alias("hash")))
+    first = (near_duplicates(named, own).where(F.col(own).eqNullSafe(F.col("component_id")))
+             .select(f"{own}.hash", F.col(f"{own}.key").alias("first_key")).distinct())
+    hashed = docs.withColumn(own, F.xxhash64(key, "text"))
+    same = (hashed[own] == first["hash"]) & hashed[key].eqNullSafe(first["first_key"])
+    return hashed.join(first, same, "left_semi").dropDuplicates([key, own]).drop(own)

@@ -18,6 +18,7 @@ from tidemark.llm.labels import labelled_sample, scored
 from tidemark.llm.texts import mix, range_hashes, slices, words_of
 
 FOLDS, HELD_OUT = 5, 0
+SAMPLE_BYTES = 4 << 20  # of text for either class
 SAMPLE_ROWS = 3000
 WINDOW, STRIDE = 32, 24
 _WORDS, _TRIGRAMS, _INPUT, _STATE = 1 << 15, 1 << 14, 8, 8
@@ -224,7 +225,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts are scored as one empty window, rows that repeat get the same score, and other columns
     are not used.  Without labels of both classes every score is one half.
     """
-    model = fit_toxicity(*labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, rows=SAMPLE_ROWS))
+    model = fit_toxicity(*labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, SAMPLE_ROWS, SAMPLE_BYTES))
 
     def margins(column: pa.Array) -> np.ndarray:
         out = []
