@@ -74,3 +74,22 @@ def total_before(points: DataFrame, amounts: DataFrame, key: str, at: str, day:
                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return walked.withColumn("_total", F.coalesce(so_far, F.lit(0))).where(F.col("_point").isNotNull()).select(
         "_point.*", F.col("_total").alias(name))
+
+
+def overlapping_pairs(spans: DataFrame, keys: Sequence[str], item: str, start: str, end: str, block: int = 16) -> DataFrame:
+    """Pairs of a key's items whose spans of days [start, end) overlap, each pair once.
+
+    ``spans`` has one row per key and item, none with an empty span.  Time is cut into blocks of
+    ``block`` days: the earlier span is listed under every block it touches and the later one
+    only under the block it starts in, so only items close in time are compared.  Returns the
+    keys, ``first`` (earlier start, then smaller item), ``second``, ``overlap_from``, ``overlap_to``.
+    """
+    number = F.unix_date(start)
+    first = spans.select(*keys, F.struct(F.col(start).alias("start"), F.col(item).alias("item")).alias("a"),
+                         F.col(end).alias("a_end"),
+                         F.explode(F.sequence(F.floor(number / block), F.floor((F.unix_date(end) - 1) / block))).alias("block"))
+    second = spans.select(*keys, F.struct(F.col(start).alias("start"), F.col(item).alias("item")).alias("b"),
+                          F.col(end).alias("b_end"), F.floor(number / block).alias("block"))
+    pairs = first.join(second, [*keys, "block"]).where((F.col("a") < F.col("b")) & (F.col("b.start") < F.col("a_end")))
+    return pairs.select(*keys, F.col("a.item").alias("first"), F.col("b.item").alias("second"),
+                        F.col("b.start").alias("overlap_from"), F.least("a_end", "b_end").alias("overlap_to"))

@@ -118,3 +118,42 @@ def sequence_gaps(df: DataFrame, key: str, number: str, time: str, block: int =
     return within.unionByName(between).where(gap > 0).select(
         key, (F.col("here.n") + 1).cast(kind).alias("first_missing"), (F.col("next.n") - 1).cast(kind).alias("last_missing"),
         gap.alias("missing"), F.col("here.at").alias("last_seen_at"), F.col("next.at").alias("next_seen_at"))
+
+
+def last_before(df: DataFrame, key: str, time: str, column: str, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``column`` of the key's rows before each row, by ``time``.
+
+    Rows are compared within a day, and days of a key with each other by one row a day, so that a
+    key with a long history is spread over many tasks.  ``key`` and ``time`` must not be null.
+    """
+    days = df.withColumn("_day", F.to_date(time))
+    within = Window.partitionBy(key, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    ends = days.groupBy(key, "_day").agg(
+        F.max_by(column, F.when(F.col(column).isNotNull(), F.col(time))).alias("_last"))
+    carried = ends.select(key, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    return (days.withColumn("_within", F.last(column, ignorenulls=True).over(within)).join(carried, [key, "_day"])
+            .withColumn(name, F.coalesce("_within", "_carried")).drop("_day", "_within", "_carried"))
+
+
+def oxygen_alarms(averages: DataFrame, low: float = 4.0, recovered: float = 4.5) -> DataFrame:
+    """Alarms of ponds short of oxygen, from window averages.
+
+    A level below ``low`` opens an alarm and one of ``recovered`` or more closes it; levels in
+    between change nothing.  Windows without a pond or level are left out.  Returns pond_id,
+    opened_at, closed_at (null while open), lowest_level and low_windows (those below ``low``).
+    """
+    level = F.col("avg_dissolved_oxygen_g_ml")
+    levels = averages.where(F.col("pond_id").isNotNull() & level.isNotNull() & ~F.isnan(level)).select(
+        "pond_id", "start", level.alias("level"),
+        F.when(level < low, True).when(level >= recovered, False).alias("alarming"))
+    known = last_before(levels, "pond_id", "start", "alarming", "was_alarming")
+    was = F.coalesce("was_alarming", F.lit(False))
+    opening = F.when(F.col("alarming") & ~was, F.col("start"))
+    marked = known.withColumn("opening", opening).withColumn("closes", was & ~F.coalesce("alarming", F.lit(True)))
+    alarms = last_before(marked, "pond_id", "start", "opening", "opened_before").where(
+        F.coalesce("alarming", was) | F.col("closes"))
+    return alarms.groupBy("pond_id", F.coalesce("opening", "opened_before").alias("opened_at")).agg(
+        F.max(F.when(F.col("closes"), F.col("start"))).alias("closed_at"),
+        F.min(F.when(~F.col("closes"), F.col("level"))).alias("lowest_level"),
+        F.count_if(F.col("level") < low).alias("low_windows"))

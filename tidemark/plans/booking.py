@@ -286,3 +286,27 @@ def crew_cost_per_cruise(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.select("cruise_id", F.coalesce("crew", F.lit(0)).cast("bigint").alias("crew"),
                     daily.alias("daily_cost"), F.col("cruise_days").cast("int"),
                     (daily * F.col("cruise_days")).cast("decimal(22,2)").alias("crew_cost"))
+
+
+def double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ships, crew members and passengers assigned to two accepted cruises that sail at the same time.
+
+    Sharing only a turnaround day is no clash, and a cruise that does not last a night cannot
+    clash.  Several tickets of a passenger for one cruise count once.
+    """
+    from tidemark.operators.joins import overlapping_pairs
+
+    b = BookingValidation(spark, source_dir)
+    cruises = b.accepted("cruise").where(F.col("arrival_date") > F.col("departure_date")) \
+        .select("cruise_id", "ship_id", "departure_date", "arrival_date")
+    sailings = cruises.drop("ship_id")
+    assigned = {"ship": cruises.withColumnRenamed("ship_id", "resource_id"),
+                "crew": b.accepted("cruise_crew").select("cruise_id", F.col("staff_id").alias("resource_id")),
+                "passenger": b.accepted("ticket").select("cruise_id", F.col("passenger_id").alias("resource_id")).distinct()}
+    spans = None
+    for resource, rows in assigned.items():
+        dated = rows if resource == "ship" else rows.join(sailings, "cruise_id")
+        part = dated.where(F.col("resource_id").isNotNull()).withColumn("resource", F.lit(resource))
+        spans = part if spans is None else spans.unionByName(part)
+    return overlapping_pairs(spans, ["resource", "resource_id"], "cruise_id", "departure_date", "arrival_date") \
+        .withColumnsRenamed({"first": "first_cruise_id", "second": "second_cruise_id"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,6 +58,25 @@ def parquet_sink(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
             .option("path", path).option("checkpointLocation", checkpoint))
 
 
+def snapshot_sink(result: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
+    """Complete-mode sink: each trigger writes the whole aggregate as ``epoch=<id>``.
+
+    A replayed trigger overwrites only its own epoch folder, so the sink is
+    idempotent; the newest epoch is the current result.
+    """
+    def write_epoch(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
+
+    return (result.writeStream.outputMode("complete").foreachBatch(write_epoch)
+            .option("checkpointLocation", checkpoint))
+
+
+def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    snaps = spark.read.parquet(out)
+    last = snaps.agg(F.max("epoch")).first()[0]
+    return snaps.where(F.col("epoch") == last).drop("epoch")
+
+
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Run a query until everything its source holds now is processed, then stop."""
     query = writer.trigger(availableNow=True).start()

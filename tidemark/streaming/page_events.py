@@ -10,8 +10,8 @@ from tidemark.operators.events import FLAT_EVENT_COLUMNS, FLAT_EVENT_SCHEMA, fla
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
-from tidemark.streaming.core import (csv_sink, parquet_sink, run_available, state_partitions, stream_new_files,
-                                     stream_table)
+from tidemark.streaming.core import (csv_sink, latest_snapshot, parquet_sink, run_available, snapshot_sink,
+                                     state_partitions, stream_new_files, stream_table)
 
 #: Raw feed lines as they land: one row per received line.
 FEED_LINE_SCHEMA = T.StructType([
@@ -80,6 +80,36 @@ def deduplicate_page_events(spark: SparkSession, landing: str, table: str, check
     return spark.read.schema(new.schema).parquet(table).select(*new.columns)
 
 
+def session_activity(events: DataFrame) -> DataFrame:
+    """Sessions of each editor: runs of events that come less than 30 minutes after one another.
+
+    Events without an editor or a time are left out.  Works on tables and streams.
+    """
+    # Spark joins events that lie exactly the gap apart, so the gap is a microsecond short of 30 minutes.
+    session = F.session_window("timestamp", "29 minutes 59 seconds 999 milliseconds 999 microseconds")
+    found = events.where(F.col("user_text").isNotNull() & F.col("timestamp").isNotNull()).groupBy("user_text", session).agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("stream") == "page-create").alias("pages_created"),
+        F.count_if(F.col("stream") == "page-delete").alias("pages_deleted"),
+        F.size(F.collect_set("domain")).cast("bigint").alias("domains"))
+    return found.drop("session_window")
+
+
+def editor_sessions(spark: SparkSession, landing: str, run: str, max_files_per_trigger: int | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Keep editors' sessions up to date with the page events that have landed, each event counted once.
+
+    All sessions stay in the stream's state, so an event extends or joins sessions however late
+    it comes.  The events' table is complete before its stream goes on, which makes a stopped
+    run safe to repeat.  ``run`` holds the tables and checkpoints; returns the current sessions.
+    """
+    deduplicate_page_events(spark, landing, f"{run}/events", f"{run}/checkpoint-events", max_files_per_trigger, partitions)
+    sessions = session_activity(stream_table(spark, f"{run}/events", FLAT_EVENT_SCHEMA))
+    with state_partitions(spark, partitions):
+        run_available(snapshot_sink(sessions, f"{run}/sessions", f"{run}/checkpoint-sessions"))
+    return latest_snapshot(spark, f"{run}/sessions")
+
+
 def archive_page_events(spark: SparkSession, landing: str, archive: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Append flat records as headerless CSV part files, one set per micro-batch."""

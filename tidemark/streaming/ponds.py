@@ -8,13 +8,13 @@ from pyspark.sql import types as T
 
 from tidemark.operators.readings import (POND_READING_COLUMNS, POND_READING_SCHEMA,
                                          WATER_MEASURES, flatten_window, grouped_avg,
-                                         parse_delimited, parse_pond_lines, time_window)
+                                         oxygen_alarms, parse_delimited, parse_pond_lines, time_window)
 from tidemark.operators.watermark import latest_per_batch, on_time_rows, watermarks
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
-from tidemark.streaming.core import (ANY_AGE, csv_sink, parquet_sink, run_available, state_partitions,
-                                     stream_table)
+from tidemark.streaming.core import (ANY_AGE, csv_sink, latest_snapshot, parquet_sink, run_available, snapshot_sink,
+                                     state_partitions, stream_table)
 from tidemark.streaming.page_events import exact_glob, load_csv_folder
 
 #: Raw device lines as they land.
@@ -91,25 +91,6 @@ def archive_sink(readings: DataFrame, archive: str, checkpoint: str):
     return csv_sink(readings.select(*POND_READING_COLUMNS), archive, checkpoint)
 
 
-def averages_snapshot_sink(averages: DataFrame, out: str, checkpoint: str):
-    """Complete-mode sink: each trigger writes the whole aggregate as ``epoch=<id>``.
-
-    A replayed trigger overwrites only its own epoch folder, so the sink is
-    idempotent; the newest epoch is the current result.
-    """
-    def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
-
-    return (averages.writeStream.outputMode("complete").foreachBatch(write_epoch)
-            .option("checkpointLocation", checkpoint))
-
-
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    snaps = spark.read.parquet(out)
-    last = snaps.agg(F.max("epoch")).first()[0]
-    return snaps.where(F.col("epoch") == last).drop("epoch")
-
-
 def archive_readings(spark: SparkSession, landing: str, archive: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive typed readings as headerless CSV and return the archive read back."""
@@ -132,7 +113,7 @@ def window_averages_complete(spark: SparkSession, landing: str, out: str, checkp
     """
     averages = stream_window_avg(reading_stream(spark, landing, max_files_per_trigger))
     with state_partitions(spark, partitions):
-        run_available(averages_snapshot_sink(averages, out, checkpoint))
+        run_available(snapshot_sink(averages, out, checkpoint))
     return latest_snapshot(spark, out)
 
 
@@ -191,7 +172,7 @@ def fan_out(spark: SparkSession, landing: str, run: str,
     with state_partitions(spark, partitions):
         q1 = archive_sink(readings, f"{run}/archive", f"{run}/checkpoint-archive") \
             .trigger(availableNow=True).start()
-        q2 = averages_snapshot_sink(stream_window_avg(readings), f"{run}/averages",
+        q2 = snapshot_sink(stream_window_avg(readings), f"{run}/averages",
                                     f"{run}/checkpoint-averages").trigger(availableNow=True).start()
         for q in (q1, q2):
             q.awaitTermination()
@@ -200,6 +181,29 @@ def fan_out(spark: SparkSession, landing: str, run: str,
     return read_reading_archive(spark, f"{run}/archive"), latest_snapshot(spark, f"{run}/averages")
 
 
+def stream_oxygen_alarms(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Keep the oxygen alarms of all ponds up to date with the readings that have landed.
+
+    Each trigger writes the windows' averages and, from them, every alarm so far, open ones
+    included.  A late reading changes its window's average, and so the alarms of the next
+    trigger.  A trigger that runs again replaces what it wrote.  Returns the current alarms.
+    """
+    def write_epoch(batch: DataFrame, epoch: int) -> None:
+        own = f"epoch={epoch:012d}"
+        batch.write.mode("overwrite").parquet(f"{out}/averages/{own}")
+        levels = batch.sparkSession.read.schema(batch.schema).parquet(f"{out}/averages/{own}")
+        oxygen_alarms(levels).write.mode("overwrite").parquet(f"{out}/alarms/{own}")
+
+    averages = stream_window_avg(reading_stream(spark, landing, max_files_per_trigger))
+    with state_partitions(spark, partitions):
+        run_available(averages.writeStream.outputMode("complete").foreachBatch(write_epoch)
+                      .option("checkpointLocation", checkpoint))
+    # The newest trigger may have no alarm left, so its number is taken from the averages.
+    newest = spark.read.parquet(f"{out}/averages").agg(F.max("epoch")).first()[0]
+    return spark.read.parquet(f"{out}/alarms").where(F.col("epoch") == F.lit(newest)).drop("epoch")
+
+
 def core_count(spark: SparkSession) -> int:
     """One state partition per core the session runs on."""
     return spark.sparkContext.defaultParallelism
