@@ -257,3 +257,54 @@ def test_device_files_are_loaded_once_line_by_line(spark, scratch):
     assert sorted(((r.file_name, r.pond_id, r.temp_c) for r in load().collect()), key=str) == sorted(
         [("a +%41é.csv", 1, 20.0), ("a +%41é.csv", None, 20.0), ("a +%41é.csv", None, None), ("a +%41é.csv", None, None),
          ("a +%41é.csv", 1, 20.0), ("new.csv", 1, 20.0)], key=str)
+
+
+def _oxygen_rows(batch_no, levels):
+    """Made-up readings of one pond: (half-minute, oxygen level)."""
+    at = lambda n: (T0 + dt.timedelta(seconds=30 * n)).strftime("%Y-%m-%d %H:%M:%S")
+    return [(100 * batch_no + i, "pond1.csv", 100 * batch_no + i, batch_no, f"1,{at(n)},1,20,5,{level},7,0.5,10,50,1,1")
+            for i, (n, level) in enumerate(levels, 1)]
+
+
+def test_oxygen_alarms_are_corrected_by_late_readings(spark, scratch):
+    """An open alarm is reported, closed later, split by a late recovery and, at last, taken back."""
+    batches = [
+        ([(0, 5), (1, 3.5), (2, 4.2), (4, 3.0)], [(1, None, 3.0, 2)]),
+        ([(2881, 4.5), (2882, 3.9), (2883, "nan")], [(1, 2881, 3.0, 2), (2882, None, 3.9, 1)]),
+        ([(3, 4.6)], [(1, 3, 3.5, 1), (4, 2881, 3.0, 1), (2882, None, 3.9, 1)]),
+        ([(1, 9), (4, 9), (2882, 9)], []),
+    ]
+    for number, (levels, expected) in enumerate(batches):
+        _land(spark, f"{scratch}/landing", _oxygen_rows(number, levels), ps.DEVICE_LINE_SCHEMA, number)
+        for _ in range(2):  # a restart with nothing new
+            alarms = ps.stream_oxygen_alarms(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", partitions=2)
+        when = lambda t: None if t is None else round((t - T0).total_seconds() / 30)
+        assert sorted((when(r.opened_at), when(r.closed_at), round(r.lowest_level, 5), r.low_windows)
+                      for r in alarms.collect()) == expected
+
+
+def test_late_events_extend_and_join_sessions(spark, scratch):
+    """Made-up edits: 30 minutes apart is a new session; a late event joins two; a copy counts once."""
+    import json
+
+    def edit(number, minutes, user="Ann", domain="a"):
+        event = json.loads(_named(0, "page", f"e{number}"))
+        event["meta"] |= {"dt": (T0 + dt.timedelta(minutes=minutes)).isoformat() + "Z", "domain": domain, "stream": "page-create"}
+        event["performer"] = {"user_text": user}
+        return number, json.dumps(event)
+
+    batches = [
+        ([edit(1, 0), edit(2, 29.99, domain="b"), edit(3, 60), edit(4, 60, "ann")],
+         [("Ann", 0, 29.99, 2, 2), ("Ann", 60, 60, 1, 1), ("ann", 60, 60, 1, 1)]),
+        ([edit(5, 90), edit(1, 0)], [("Ann", 0, 29.99, 2, 2), ("Ann", 60, 60, 1, 1), ("Ann", 90, 90, 1, 1), ("ann", 60, 60, 1, 1)]),
+        ([edit(6, 45), edit(7, -10)], [("Ann", -10, 60, 5, 2), ("Ann", 90, 90, 1, 1), ("ann", 60, 60, 1, 1)]),
+    ]
+    for number, (events, expected) in enumerate(batches):
+        rows = [(line, number, "message", data) for line, data in events]
+        _land(spark, f"{scratch}/landing", rows, pe.FEED_LINE_SCHEMA, number)
+        for _ in range(2):
+            sessions = pe.editor_sessions(spark, f"{scratch}/landing", f"{scratch}/run", partitions=2)
+        minutes = lambda t: round((t - T0).total_seconds() / 60, 2)
+        assert sorted((r.user_text, minutes(r.started_at), minutes(r.ended_at), r.events, r.domains)
+                      for r in sessions.collect()) == expected
+        assert all(r.pages_created == r.events and r.pages_deleted == 0 for r in sessions.collect())

@@ -87,6 +87,21 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 @contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Run a block with other session settings, then restore them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def state_partitions(spark: SparkSession, n: int | None):
     """Run stateful queries with ``n`` shuffle (state) partitions, then restore the setting.
 
@@ -94,13 +109,4 @@ def state_partitions(spark: SparkSession, n: int | None):
     the number at its first run; adaptive coalescing does not apply to it.  Callers
     wait for their queries to finish inside the block.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return settings(spark, {} if n is None else {"spark.sql.shuffle.partitions": str(n)})

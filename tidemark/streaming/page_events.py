@@ -10,7 +10,7 @@ from tidemark.operators.events import FLAT_EVENT_COLUMNS, FLAT_EVENT_SCHEMA, fla
 from tidemark.session import new_run_dir
 from tidemark.sources.csv import csv_scan_positional
 from tidemark.sources.parquet import table_path
-from tidemark.streaming.core import (csv_sink, latest_snapshot, parquet_sink, run_available, snapshot_sink,
+from tidemark.streaming.core import (csv_sink, latest_snapshot, parquet_sink, run_available, settings, snapshot_sink,
                                      state_partitions, stream_new_files, stream_table)
 
 #: Raw feed lines as they land: one row per received line.
@@ -21,6 +21,9 @@ FEED_LINE_SCHEMA = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
+#: Events are merged into sessions before they are shuffled, so that a very busy editor is not sent whole to one task.
+MERGE_FIRST = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path`` (a file or a folder).
@@ -105,7 +108,7 @@ def editor_sessions(spark: SparkSession, landing: str, run: str, max_files_per_t
     """
     deduplicate_page_events(spark, landing, f"{run}/events", f"{run}/checkpoint-events", max_files_per_trigger, partitions)
     sessions = session_activity(stream_table(spark, f"{run}/events", FLAT_EVENT_SCHEMA))
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions), settings(spark, MERGE_FIRST):
         run_available(snapshot_sink(sessions, f"{run}/sessions", f"{run}/checkpoint-sessions"))
     return latest_snapshot(spark, f"{run}/sessions")
 
