@@ -58,3 +58,12 @@ def test_models_do_not_depend_on_how_rows_are_dealt(spark):
         (fitted,) = mn.fit_clusterings(mn.standardised(mn.balanced(table), ["a", "b"]), [4])
         costs.add(round(fitted.cost, 6))
     assert len(costs) == 1
+
+
+def test_large_tables_are_fitted_in_few_large_tasks(spark):
+    """Every task of every pass reports to the driver, so tasks must not multiply with the rows."""
+    from tidemark.operators import mining as mn
+
+    table = spark.range(2_000_000)
+    assert mn.balanced(table).rdd.getNumPartitions() == 64
+    assert mn.balanced(table.limit(300_000)).rdd.getNumPartitions() == 15

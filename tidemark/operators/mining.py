@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 
 def balanced(df: DataFrame, rows: int = 20_000) -> DataFrame:
-    """Spread rows before an iterative fit, about ``rows`` to a task, whatever files they come from.
+    """Spread rows before an iterative fit, whatever files they come from.
 
+    A task gets about ``rows`` of them, and more once there are 64 tasks: each of the many short
+    jobs of a fit reports to the driver from every task, so large tables need large tasks.
     Which rows share a task, and their order, depend only on the data, since random choices of
     a fit follow them: the same rows give the same model in any session.
     """
-    parts = min(max(df.count() // rows, 8), 10_000)
+    count = df.count()
+    parts = min(max(min(count // rows, 64), count // 250_000, 8), 10_000)
     return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
 
 
