@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import collections
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tidemark.plans import mining
 
@@ -67,3 +69,21 @@ def test_large_tables_are_fitted_in_few_large_tasks(spark):
     table = spark.range(2_000_000)
     assert mn.balanced(table).rdd.getNumPartitions() == 64
     assert mn.balanced(table.limit(300_000)).rdd.getNumPartitions() == 15
+
+
+def test_clustering_quality_fits_few_large_tasks(spark, monkeypatch):
+    """All fits of the comparison run over the same few large tasks."""
+    from tidemark.operators import mining as mn
+
+    measures = [F.rand(i).alias(m) for i, m in enumerate(mining.WATER_MEASURES)]
+    readings = spark.range(1_500_000).select(F.col("id").alias("line_id"), F.lit(1).alias("pond_id"), *measures)
+    tasks = []
+
+    def fit(points, ks):
+        tasks.append(points.rdd.getNumPartitions())
+        return [mn.Clustering(k, 0.5, 1.0, None) for k in ks]
+
+    monkeypatch.setattr(mining, "pond_features", lambda *_: readings)
+    monkeypatch.setattr(mn, "fit_clusterings", fit)
+    assert [r.k for r in mining.clustering_quality(spark, "unused").collect()] == [2, 3, 4, 5, 6]
+    assert tasks == [64]
