@@ -7,7 +7,7 @@ Quotes, commas, line breaks, Unicode, empty text versus null and text such as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Options shared by every CSV writer and reader in the library.
@@ -46,15 +46,43 @@ def csv_scan_positional(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
+#: What is left of a line without its doubled quotes and whole quoted fields shows that it is no record of
+#: its own: a quoted field goes on in the next line.
+_QUOTED_FIELD = r'(^|,)"[^"]*+"(?=,|$)'
+_OPEN_FIELD = r'(^|,)"'
+#: A carriage return inside a line, which may be text, and a line of spaces, which may be a value.
+_UNCLEAR = r"\r|^[\x00-\x20]+$"
+
+
+def one_record_a_line(spark: SparkSession, path: str) -> bool:
+    """Whether every line of a CSV file with a header is one record, so that its lines can be dealt to many tasks.
+
+    Not so if a quoted text holds a line break, if line ends are mixed, or if the header comes again as a row.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    header = lines.first()
+    if header is None:
+        return False
+    line = F.regexp_replace("value", r"\r\z", "")
+    left = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _QUOTED_FIELD, "$1")
+    windows_end = F.col("value").endswith("\r")
+    found = lines.agg(F.bool_or(left.rlike(_OPEN_FIELD) | line.rlike(_UNCLEAR)).alias("broken"),
+                      (F.bool_or(windows_end) & ~F.bool_and(windows_end)).alias("mixed"),
+                      F.count_if(F.col("value") == header.value).alias("headers")).first()
+    return not found.broken and not found.mixed and found.headers == 1
+
+
 def csv_scan_inferred(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
     """Read CSV with a header, inferring each column's type from its values.
 
     Only ``null_tokens`` mean null (by default only the empty field), so text such
-    as ``NA`` or ``null`` stays a value.
+    as ``NA`` or ``null`` stays a value.  Many tasks share a file, unless its records
+    are not its lines: Spark then reads it as a whole.
     """
     if len(null_tokens) != 1:
         raise ValueError("Spark's CSV reader takes exactly one null token")
-    return (spark.read.options(**CSV_OPTIONS).option("header", "true")
+    whole = "false" if one_record_a_line(spark, path) else "true"
+    return (spark.read.options(**CSV_OPTIONS).option("header", "true").option("multiLine", whole)
             .option("inferSchema", "true").option("nullValue", null_tokens[0]).csv(path))
 
 
